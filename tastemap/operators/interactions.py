@@ -56,4 +56,4 @@ def filter_min_support(ratings: DataFrame, by: str = ITEM, min_count: int = 2) -
     """
     counts = (ratings.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") >= min_count).select(by))
-    return ratings.join(counts, by, "left_semi")
+    return ratings.join(counts, by, "left_semi").select(*ratings.columns)
