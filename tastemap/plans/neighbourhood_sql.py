@@ -76,12 +76,22 @@ nbrs AS (
   FROM edges QUALIFY rank <= 50)"""
 
 
-ITEM_GRAPH = ("WITH " + CLEAN_CTE + "," + CAP_PER_USER_CTE + ","
-              + _moments_cte("item_id", "user_id") + "," + _sims_cte("item_id") + ","
-              + _neighbors_cte("item_id"))
-USER_GRAPH = ("WITH " + CLEAN_CTE + "," + CAP_PER_ITEM_CTE + ","
-              + _moments_cte("user_id", "item_id") + "," + _sims_cte("user_id") + ","
-              + _neighbors_cte("user_id"))
+def item_graph(clean_cte: str) -> str:
+    """CTEs up to the item neighbour table ``nbrs`` over a ``clean`` CTE."""
+    return ("WITH " + clean_cte + "," + CAP_PER_USER_CTE + ","
+            + _moments_cte("item_id", "user_id") + "," + _sims_cte("item_id") + ","
+            + _neighbors_cte("item_id"))
+
+
+def user_graph(clean_cte: str) -> str:
+    """CTEs up to the user neighbour table ``nbrs`` over a ``clean`` CTE."""
+    return ("WITH " + clean_cte + "," + CAP_PER_ITEM_CTE + ","
+            + _moments_cte("user_id", "item_id") + "," + _sims_cte("user_id") + ","
+            + _neighbors_cte("user_id"))
+
+
+ITEM_GRAPH = item_graph(CLEAN_CTE)
+USER_GRAPH = user_graph(CLEAN_CTE)
 
 ITEM_SCORES_CTE = """,
 scores AS (
@@ -100,7 +110,7 @@ scores AS (
   HAVING sum(n.w) <> 0)"""
 
 
-def _top(n: int, unseen: bool) -> str:
+def top_per_user(n: int, unseen: bool) -> str:
     anti = ("WHERE NOT EXISTS (SELECT 1 FROM clean r "
             "WHERE r.user_id = s.user_id AND r.item_id = s.item_id)") if unseen else ""
     return f"""
@@ -114,7 +124,7 @@ WHERE rank <= {n}"""
 
 def _lists(n: int) -> str:
     return f"""
-SELECT user_id, list(item_id ORDER BY rank) AS items FROM ({_top(n, False)}) r
+SELECT user_id, list(item_id ORDER BY rank) AS items FROM ({top_per_user(n, False)}) r
 GROUP BY user_id"""
 
 
@@ -175,9 +185,9 @@ USER_CF_SCORES_SQL = USER_GRAPH + USER_SCORES_CTE + \
 ITEM_CF_SCORES_SQL = ITEM_GRAPH + ITEM_SCORES_CTE + \
     "\nSELECT user_id, item_id, score, n_sources FROM scores"
 
-USER_CF_RECOMMEND_SQL = USER_GRAPH + USER_SCORES_CTE + _top(100, False)
-ITEM_CF_RECOMMEND_SQL = ITEM_GRAPH + ITEM_SCORES_CTE + _top(500, False)
+USER_CF_RECOMMEND_SQL = USER_GRAPH + USER_SCORES_CTE + top_per_user(100, False)
+ITEM_CF_RECOMMEND_SQL = ITEM_GRAPH + ITEM_SCORES_CTE + top_per_user(500, False)
 USER_CF_RECOMMEND_LISTS_SQL = USER_GRAPH + USER_SCORES_CTE + _lists(100)
 ITEM_CF_RECOMMEND_LISTS_SQL = ITEM_GRAPH + ITEM_SCORES_CTE + _lists(500)
-USER_CF_TOP10_UNSEEN_SQL = USER_GRAPH + USER_SCORES_CTE + _top(10, True)
-ITEM_CF_TOP10_UNSEEN_SQL = ITEM_GRAPH + ITEM_SCORES_CTE + _top(10, True)
+USER_CF_TOP10_UNSEEN_SQL = USER_GRAPH + USER_SCORES_CTE + top_per_user(10, True)
+ITEM_CF_TOP10_UNSEEN_SQL = ITEM_GRAPH + ITEM_SCORES_CTE + top_per_user(10, True)
