@@ -33,7 +33,7 @@ CAP_PER_USER_CTE = _cap_cte("capped", "user_id", "item_id")
 CAP_PER_ITEM_CTE = _cap_cte("capped", "item_id", "user_id")
 
 
-def _moments_cte(entity: str, via: str) -> str:
+def moments_cte(entity: str, via: str) -> str:
     p = entity[:-3]
     return f"""
 pairs AS (
@@ -55,7 +55,7 @@ PEARSON_EXPR = """round(CASE
   END, 6)"""
 
 
-def _sims_cte(entity: str) -> str:
+def sims_cte(entity: str) -> str:
     p = entity[:-3]
     return f"""
 sims AS (SELECT {p}_a, {p}_b, {COSINE_EXPR} AS sim, n_common FROM moments)"""
@@ -79,14 +79,14 @@ nbrs AS (
 def item_graph(clean_cte: str) -> str:
     """CTEs up to the item neighbour table ``nbrs`` over a ``clean`` CTE."""
     return ("WITH " + clean_cte + "," + CAP_PER_USER_CTE + ","
-            + _moments_cte("item_id", "user_id") + "," + _sims_cte("item_id") + ","
+            + moments_cte("item_id", "user_id") + "," + sims_cte("item_id") + ","
             + _neighbors_cte("item_id"))
 
 
 def user_graph(clean_cte: str) -> str:
     """CTEs up to the user neighbour table ``nbrs`` over a ``clean`` CTE."""
     return ("WITH " + clean_cte + "," + CAP_PER_ITEM_CTE + ","
-            + _moments_cte("user_id", "item_id") + "," + _sims_cte("user_id") + ","
+            + moments_cte("user_id", "item_id") + "," + sims_cte("user_id") + ","
             + _neighbors_cte("user_id"))
 
 
@@ -158,16 +158,16 @@ SELECT a.item_id AS item_a, b.item_id AS item_b, a.user_id,
 FROM capped a JOIN capped b ON a.user_id = b.user_id AND a.item_id < b.item_id"""
 
 USER_COSINE_SQL = ("WITH " + CLEAN_CTE + "," + CAP_PER_ITEM_CTE + ","
-                   + _moments_cte("user_id", "item_id") + "," + _sims_cte("user_id")
+                   + moments_cte("user_id", "item_id") + "," + sims_cte("user_id")
                    + "\nSELECT user_a, user_b, sim, n_common FROM sims")
 ITEM_COSINE_SQL = ("WITH " + CLEAN_CTE + "," + CAP_PER_USER_CTE + ","
-                   + _moments_cte("item_id", "user_id") + "," + _sims_cte("item_id")
+                   + moments_cte("item_id", "user_id") + "," + sims_cte("item_id")
                    + "\nSELECT item_a, item_b, sim, n_common FROM sims")
 USER_PEARSON_SQL = ("WITH " + CLEAN_CTE + "," + CAP_PER_ITEM_CTE + ","
-                    + _moments_cte("user_id", "item_id")
+                    + moments_cte("user_id", "item_id")
                     + f"\nSELECT user_a, user_b, {PEARSON_EXPR} AS pearson, n_common FROM moments")
 ITEM_PEARSON_SQL = ("WITH " + CLEAN_CTE + "," + CAP_PER_USER_CTE + ","
-                    + _moments_cte("item_id", "user_id")
+                    + moments_cte("item_id", "user_id")
                     + f"\nSELECT item_a, item_b, {PEARSON_EXPR} AS pearson, n_common FROM moments")
 
 USER_NEIGHBORS_SQL = USER_GRAPH + \
@@ -175,7 +175,7 @@ USER_NEIGHBORS_SQL = USER_GRAPH + \
 ITEM_NEIGHBORS_SQL = ITEM_GRAPH + \
     "\nSELECT item_id, rank, neighbor_id, sim, n_common FROM nbrs"
 ITEM_PEARSON_NEIGHBORS_SQL = (
-    "WITH " + CLEAN_CTE + "," + CAP_PER_USER_CTE + "," + _moments_cte("item_id", "user_id")
+    "WITH " + CLEAN_CTE + "," + CAP_PER_USER_CTE + "," + moments_cte("item_id", "user_id")
     + f",\nsims AS (SELECT item_a, item_b, {PEARSON_EXPR} AS pearson, n_common FROM moments),"
     + _neighbors_cte("item_id", "pearson")
     + "\nSELECT item_id, rank, neighbor_id, pearson, n_common FROM nbrs")
