@@ -1,0 +1,57 @@
+"""Approximate nearest neighbours by thinning hot keys before pairing.
+
+Pair volume is quadratic in group size, and on skewed data a few very
+popular items (or very active users) produce most co-rating pairs. The
+approximate operators keep every rating of an ordinary key and thin only
+keys with more than ``budget`` ratings, keeping each of their ratings with
+probability budget / count. The key thinned is the one being compared: a
+hot item (or an automated user) pairs with almost every other item (user),
+so thinning it removes the largest share of pairs for the least recall. The choice is a hash of the rating's ids, so it
+is repeatable and independent of partitioning. Similarities are then
+computed exactly on the thinned ratings: co-rating cosine is a ratio of
+sums over co-raters, so thinning co-raters at random leaves it a consistent
+estimate.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemap.functions.keys import DEFAULT_SEED
+from tastemap.operators.interactions import cap_interactions
+from tastemap.operators.neighbors import top_neighbors
+from tastemap.operators.similarity import cosine_similarity
+
+_UNIT = float(2 ** 53)
+
+
+def unit_hash(*cols, seed: int = DEFAULT_SEED):
+    """A pseudo-random number in [0, 1) determined by the given columns."""
+    return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(2 ** 53)).cast("double") / F.lit(_UNIT)
+
+
+def thin_hot_keys(ratings: DataFrame, by: str, budget: int,
+                  seed: int = DEFAULT_SEED) -> DataFrame:
+    """Keep all ratings of keys with ≤ budget ratings; sample larger keys down to ~budget."""
+    counts = ratings.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+    keep = unit_hash(F.col("user_id"), F.col("item_id"), seed=seed) < F.lit(budget) / F.col("_n")
+    return ratings.join(counts, by).where(keep).select(*ratings.columns)
+
+
+def approx_item_neighbors(clean: DataFrame, budget: int = 100, cap: int = 500,
+                          k: int = 50, seed: int = DEFAULT_SEED) -> DataFrame:
+    """About the 50 most similar items per item: item_id, rank, neighbor_id, sim, n_common."""
+    thinned = thin_hot_keys(clean, "item_id", budget, seed)
+    capped = cap_interactions(thinned, by="user_id", n=cap, seed=seed)
+    sims = cosine_similarity(capped, "item_id", "user_id")
+    return top_neighbors(sims, "item_a", "item_b", "item_id", "sim", k)
+
+
+def approx_user_neighbors(clean: DataFrame, budget: int = 100, cap: int = 500,
+                          k: int = 50, seed: int = DEFAULT_SEED) -> DataFrame:
+    """About the 50 most similar users per user: user_id, rank, neighbor_id, sim, n_common."""
+    thinned = thin_hot_keys(clean, "user_id", budget, seed)
+    capped = cap_interactions(thinned, by="item_id", n=cap, seed=seed)
+    sims = cosine_similarity(capped, "user_id", "item_id")
+    return top_neighbors(sims, "user_a", "user_b", "user_id", "sim", k)

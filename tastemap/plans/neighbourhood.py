@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.functions.keys import DEFAULT_SEED
+from tastemap.operators import approx
 from tastemap.operators.cleaning import clean_ratings
 from tastemap.operators.interactions import (
     cap_interactions, filter_min_support, item_raters, user_histories)
@@ -195,3 +196,13 @@ def user_cf_top10_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_cf_top10_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best item-based items per user among items the user has not rated."""
     return item_cf_recommend_from(clean_view(spark, data_dir), n=10, exclude_seen=True)
+
+
+def approx_item_neighbors_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About 50 nearest items per item, from ratings with hot items thinned."""
+    return approx.approx_item_neighbors(clean_view(spark, data_dir))
+
+
+def approx_user_neighbors_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About 50 nearest users per user, from ratings with hot users thinned."""
+    return approx.approx_user_neighbors(clean_view(spark, data_dir))
