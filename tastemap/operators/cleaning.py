@@ -23,10 +23,14 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
     ``n_rows`` counts the pair's usable rows, exact repeats included. One
     shuffle on the pair key; the pair key is fine-grained, so a hot item or a
-    heavy user spreads over many tasks.
+    heavy user spreads over many tasks. Only a few percent of rows repeat a
+    pair, so rows are shuffled as they are and aggregated once after the
+    shuffle, rather than sorted for a map-side partial aggregate that would
+    barely reduce them.
     """
     latest = F.max(F.struct("ts", "rating"))
-    return (usable_ratings(ratings).groupBy("user_id", "item_id")
+    return (usable_ratings(ratings).repartition("user_id", "item_id")
+            .groupBy("user_id", "item_id")
             .agg(latest.alias("_latest"), F.count(F.lit(1)).alias("n_rows"))
             .select("user_id", "item_id", F.col("_latest.rating").alias("rating"),
                     F.col("_latest.ts").alias("ts"), "n_rows"))
