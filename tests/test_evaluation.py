@@ -1,4 +1,4 @@
-"""Metric and split edge cases."""
+"""Metric and split edge cases, on rows made up for the tests."""
 
 from __future__ import annotations
 

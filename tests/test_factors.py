@@ -1,4 +1,7 @@
-"""Factor models: exact solves, exact top-k and ALS quality."""
+"""Factor models: exact solves, exact top-k and ALS quality.
+
+The small ratings and factors below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Edge lines of the text inputs, built by the tests."""
+"""Edge lines of the text inputs. Every line here is made up for the tests."""
 
 from __future__ import annotations
 

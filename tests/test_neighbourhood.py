@@ -1,7 +1,7 @@
 """Golden values and properties of the neighbourhood operators.
 
-The 11-rating matrix below is small enough to check by hand: users 1-5,
-items 10-50.
+The 11-rating matrix below is made up for the tests and small enough to
+check by hand: users 1-5, items 10-50.
 """
 
 from __future__ import annotations
