@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,21 +86,26 @@ def alternating_least_squares(ratings: DataFrame, item_factors: DataFrame, round
                               checkpoint: bool = True) -> tuple[DataFrame, DataFrame]:
     """Exact ALS from given item factors: each round solves users, then items.
 
-    ``ratings``: user_id, item_id, rating. Each half-step's factors are
-    checkpointed to the session's checkpoint folder (reliable storage, not
-    executor-local), so lineage stays one step deep and a lost executor
-    recomputes at most one step.
+    ``ratings``: user_id, item_id, rating. The item factors of every round
+    are checkpointed to the session's checkpoint folder (reliable storage,
+    not executor-local), so lineage stays one round (two solves) deep and a
+    lost executor recomputes at most one round. The ratings are persisted
+    for the whole run, since every solve reads them.
     """
+    if rounds < 1:
+        raise ValueError("rounds must be at least 1")
     rank = rank or factor_rank(item_factors)
     items = item_factors.select("id", F.col("features"))
-    users = None
-    for _ in range(rounds):
-        users = solve_side(ratings, items, "user_id", "item_id", rank, reg)
+    data = ratings.select("user_id", "item_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        users = None
+        for _ in range(rounds):
+            users = solve_side(data, items, "user_id", "item_id", rank, reg)
+            items = solve_side(data, users, "item_id", "user_id", rank, reg)
+            if checkpoint:
+                items = items.checkpoint(eager=True)
         if checkpoint:
             users = users.checkpoint(eager=True)
-        items = solve_side(ratings, users, "item_id", "user_id", rank, reg)
-        if checkpoint:
-            items = items.checkpoint(eager=True)
-    if users is None:
-        raise ValueError("rounds must be at least 1")
-    return users, items
+        return users, items
+    finally:
+        data.unpersist()
