@@ -18,6 +18,14 @@ State lives in three epoch-folder tables under the output root:
 
 An epoch reads only earlier epochs' folders, so a replayed epoch computes
 and rewrites exactly the same rows.
+
+Every ``compact_every`` epochs the state is compacted: the resolved current
+ratings, the summed moments and the newest lists as of that epoch are
+written under ``snapshots/<table>/upto=N`` and then committed with a marker
+under ``snapshots/commits/upto=N``. Readers start from the newest committed
+snapshot and add only the epochs after it, so the work per epoch does not
+grow with the length of the stream. A snapshot is a pure function of the
+epochs it covers, so a replay rewrites it identically.
 """
 
 from __future__ import annotations
@@ -42,6 +50,73 @@ DELTA_SCHEMA = ("item_a bigint, item_b bigint, n_common bigint, sx double, sy do
                 "sxx double, syy double, sxy double")
 LISTS_SCHEMA = "user_id bigint, rank int, item_id bigint, score double"
 _MOMENTS = ["n_common", "sx", "sy", "sxx", "syy", "sxy"]
+COMPACT_EVERY = 10
+
+
+class _State:
+    """Readers of the epoch tables and snapshots under one state root."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def _snapshot(self, below: int | None) -> int | None:
+        """Newest committed snapshot covering epochs < ``below`` (all if None)."""
+        commits = read_epochs(self.spark, f"{self.root}/snapshots/commits", "done int")
+        commits = commits.withColumnRenamed("batch_id", "upto")
+        if below is not None:
+            commits = commits.where(F.col("upto") < below)
+        row = commits.agg(F.max("upto").alias("upto")).first()
+        return None if row is None else row["upto"]
+
+    def _table(self, name: str, schema: str, after: int | None, upto: int | None,
+               snapshot: int | None) -> DataFrame:
+        epochs = read_epochs(self.spark, f"{self.root}/{name}", schema)
+        if after is not None:
+            epochs = epochs.where(F.col("batch_id") > after)
+        if upto is not None:
+            epochs = epochs.where(F.col("batch_id") <= upto)
+        if snapshot is None:
+            return epochs
+        snap = self.spark.read.schema(f"{schema}, batch_id bigint").parquet(
+            f"{self.root}/snapshots/{name}/upto={snapshot}")
+        return snap.unionByName(epochs)
+
+    def current(self, upto: int | None = None) -> DataFrame:
+        """Latest line per (user, item) over epochs ≤ ``upto`` (all if None), with batch_id."""
+        snap = self._snapshot(None if upto is None else upto + 1)
+        return self._table("current", CURRENT_SCHEMA, snap, upto, snap)
+
+    def deltas(self, upto: int | None = None) -> DataFrame:
+        snap = self._snapshot(None if upto is None else upto + 1)
+        return self._table("deltas", DELTA_SCHEMA, snap, upto, snap)
+
+    def lists(self, upto: int | None = None) -> DataFrame:
+        snap = self._snapshot(None if upto is None else upto + 1)
+        return self._table("lists", LISTS_SCHEMA, snap, upto, snap)
+
+    def compact(self, upto: int, with_lists: bool) -> None:
+        """Write and commit the snapshot of everything up to epoch ``upto``."""
+        base = f"{self.root}/snapshots"
+        current = (self.current(upto).groupBy("user_id", "item_id")
+                   .agg(F.max("latest").alias("latest"), F.max("batch_id").alias("batch_id")))
+        current.write.mode("overwrite").parquet(f"{base}/current/upto={upto}")
+        moments = (self.deltas(upto).groupBy("item_a", "item_b")
+                   .agg(*[F.sum(m).alias(m) for m in _MOMENTS])
+                   .where(F.greatest(*[F.abs(F.col(m)) for m in _MOMENTS]) != 0)
+                   .withColumn("batch_id", F.lit(upto).cast("bigint")))
+        moments.write.mode("overwrite").parquet(f"{base}/deltas/upto={upto}")
+        if with_lists:
+            newest_lists(self.lists(upto), keep_markers=False).write.mode("overwrite").parquet(
+                f"{base}/lists/upto={upto}")
+        self.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
+            f"{base}/commits/batch_id={upto}")
+
+
+def newest_lists(lists: DataFrame, keep_markers: bool = True) -> DataFrame:
+    """Rows of each user's newest epoch; the marker rows optionally dropped."""
+    newest = lists.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    rows = lists.join(newest, ["user_id", "batch_id"], "left_semi")
+    return rows if keep_markers else rows.where(F.col("rank").isNotNull())
 
 
 def _resolve_current(current: DataFrame) -> DataFrame:
@@ -66,55 +141,52 @@ def moment_deltas(old_ratings: DataFrame, new_ratings: DataFrame, cap: int,
 
 def read_similarities(spark: SparkSession, root: str) -> DataFrame:
     """The maintained cosine table: item_a, item_b, sim, n_common."""
-    deltas = read_epochs(spark, f"{root}/deltas", DELTA_SCHEMA)
-    moments = (deltas.groupBy("item_a", "item_b").agg(*[F.sum(m).alias(m) for m in _MOMENTS])
+    moments = (_State(spark, root).deltas().groupBy("item_a", "item_b")
+               .agg(*[F.sum(m).alias(m) for m in _MOMENTS])
                .where(F.col("n_common") > 0))
     return cosine_from_moments(moments, "item_id")
 
 
 def read_lists(spark: SparkSession, root: str) -> DataFrame:
     """Each user's newest list: user_id, rank, item_id, score."""
-    lists = read_epochs(spark, f"{root}/lists", LISTS_SCHEMA)
-    newest = lists.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return (lists.join(newest, ["user_id", "batch_id"], "left_semi")
-            .where(F.col("rank").isNotNull()).drop("batch_id"))
+    return (newest_lists(_State(spark, root).lists()).where(F.col("rank").isNotNull())
+            .drop("batch_id"))
 
 
 def epoch_processor(root: str, cap: int = 500, k: int = 50, n: int = 10,
-                    seed: int = DEFAULT_SEED, with_lists: bool = False):
+                    seed: int = DEFAULT_SEED, with_lists: bool = False,
+                    compact_every: int = COMPACT_EVERY):
     """foreachBatch function maintaining similarities (and optionally top-n lists)."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        state = _State(batch.sparkSession, root)
         latest = (batch.groupBy("user_id", "item_id")
                   .agg(F.max(F.struct("ts", "offset", "rating")).alias("latest"))
                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            earlier = read_epochs(spark, f"{root}/current", CURRENT_SCHEMA).where(
-                F.col("batch_id") < batch_id).drop("batch_id")
             users = latest.select("user_id").distinct()
-            before = earlier.join(users, "user_id", "left_semi")
+            before = (state.current(batch_id - 1).drop("batch_id")
+                      .join(users, "user_id", "left_semi"))
             old = _resolve_current(before)
             new = _resolve_current(before.unionByName(latest))
             deltas = moment_deltas(old, new, cap, seed)
             latest.write.mode("overwrite").parquet(f"{root}/current/batch_id={batch_id}")
             deltas.write.mode("overwrite").parquet(f"{root}/deltas/batch_id={batch_id}")
             if with_lists:
-                _refresh_lists(spark, root, batch_id, users, cap, k, n, seed)
+                _refresh_lists(state, batch_id, users, cap, k, n, seed)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                state.compact(batch_id, with_lists)
         finally:
             latest.unpersist()
     return process
 
 
-def _refresh_lists(spark: SparkSession, root: str, batch_id: int, batch_users: DataFrame,
+def _refresh_lists(state: _State, batch_id: int, batch_users: DataFrame,
                    cap: int, k: int, n: int, seed: int) -> None:
     """Re-rank users whose scores may have changed in this epoch and write their lists."""
-    current = read_epochs(spark, f"{root}/current", CURRENT_SCHEMA).where(
-        F.col("batch_id") <= batch_id).drop("batch_id")
-    ratings = _resolve_current(current)
+    ratings = _resolve_current(state.current(batch_id).drop("batch_id"))
     capped = cap_interactions(ratings, "user_id", cap, seed)
-    deltas = read_epochs(spark, f"{root}/deltas", DELTA_SCHEMA)
-    moments = (deltas.where(F.col("batch_id") <= batch_id)
-               .groupBy("item_a", "item_b").agg(*[F.sum(m).alias(m) for m in _MOMENTS])
+    deltas = state.deltas(batch_id)
+    moments = (deltas.groupBy("item_a", "item_b").agg(*[F.sum(m).alias(m) for m in _MOMENTS])
                .where(F.col("n_common") > 0))
     neighbors = top_neighbors(cosine_from_moments(moments, "item_id"),
                               "item_a", "item_b", "item_id", "sim", k)
@@ -128,13 +200,16 @@ def _refresh_lists(spark: SparkSession, root: str, batch_id: int, batch_users: D
     markers = affected.select("user_id", F.lit(None).cast("int").alias("rank"),
                               F.lit(None).cast("bigint").alias("item_id"),
                               F.lit(None).cast("double").alias("score"))
-    top.unionByName(markers).write.mode("overwrite").parquet(f"{root}/lists/batch_id={batch_id}")
+    top.unionByName(markers).write.mode("overwrite").parquet(
+        f"{state.root}/lists/batch_id={batch_id}")
 
 
 def start_incremental(spark: SparkSession, feed_path: str, root: str, checkpoint_dir: str,
-                      with_lists: bool = False, max_files_per_trigger: int | None = None):
+                      with_lists: bool = False, max_files_per_trigger: int | None = None,
+                      compact_every: int = COMPACT_EVERY):
     valid = valid_stream(read_feed_stream(spark, feed_path, max_files_per_trigger))
-    return (valid.writeStream.foreachBatch(epoch_processor(root, with_lists=with_lists))
+    process = epoch_processor(root, with_lists=with_lists, compact_every=compact_every)
+    return (valid.writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
 

@@ -79,16 +79,21 @@ def test_running_counts_over_epochs_and_restart(spark, sf_odd, landing, start, r
     assert_same_rows(read(spark, out).collect(), _oracle(sf_odd, sql))
 
 
-def test_incremental_cosine_and_lists_equal_batch_results(spark, sf_odd, landing):
+@pytest.mark.parametrize("compact_every", [2, 0])
+def test_incremental_cosine_and_lists_equal_batch_results(spark, sf_odd, landing, compact_every):
     feed, root, parts = landing
     land, state, ckpt = (os.path.join(root, x) for x in ("land", "state", "ckpt"))
     os.makedirs(land)
     _land(feed, land, parts[:3])
     run_to_end(similarity.start_incremental(spark, land, state, ckpt, with_lists=True,
-                                            max_files_per_trigger=1))
+                                            max_files_per_trigger=1,
+                                            compact_every=compact_every))
     _land(feed, land, parts)
     run_to_end(similarity.start_incremental(spark, land, state, ckpt, with_lists=True,
-                                            max_files_per_trigger=1))
+                                            max_files_per_trigger=1,
+                                            compact_every=compact_every))
+    if compact_every:
+        assert os.path.isdir(os.path.join(state, "snapshots", "commits", "batch_id=3"))
     assert_same_rows(similarity.read_similarities(spark, state).collect(),
                      _oracle(sf_odd, streams_sql.INCREMENTAL_ITEM_COSINE_SQL), "cosine")
     assert_same_rows(similarity.read_lists(spark, state).collect(),
