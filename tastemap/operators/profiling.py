@@ -83,3 +83,20 @@ def pair_volume(capped: DataFrame, entity: str = "item_id", via: str = "user_id"
     approx = pairs.agg(F.approx_count_distinct(F.xxhash64("_a", "_b"), rsd)
                        .cast("double").alias("n_distinct_pairs_approx"))
     return exact.crossJoin(approx)
+
+
+def rating_activity_by_month(ratings: DataFrame) -> DataFrame:
+    """Usable ratings, distinct users and distinct items per calendar month of ts (UTC).
+
+    Months are taken from ts as epoch seconds; rows without a timestamp or
+    with a non-finite rating are left out. A shared count of months and one
+    two-key distinct aggregation keep it to a single scan.
+    """
+    usable = ratings.where(F.col("ts").isNotNull() & ~F.isnan("rating")
+                           & F.col("rating").isNotNull()
+                           & (F.abs("rating") != F.lit(float("inf"))))
+    month = F.date_format(F.timestamp_seconds(F.col("ts")), "yyyy-MM")
+    return (usable.groupBy(month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_ratings"),
+                 F.count_distinct("user_id").alias("n_users"),
+                 F.count_distinct("item_id").alias("n_items")))

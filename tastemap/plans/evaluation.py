@@ -33,6 +33,11 @@ def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                            read_titles(spark, data_dir))
 
 
+def rating_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, users and items per calendar month of the rating time."""
+    return profiling.rating_activity_by_month(read_ratings(spark, data_dir))
+
+
 def item_pair_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact co-rating rows and estimated distinct item pairs after the user cap."""
     clean = clean_ratings(read_ratings(spark, data_dir))

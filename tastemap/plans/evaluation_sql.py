@@ -104,3 +104,9 @@ SELECT model_rmse, baseline_rmse,
          AS improvement_pct,
        n_scored, n_total
 FROM t, b""")
+
+RATING_ACTIVITY_BY_MONTH_SQL = """
+SELECT strftime(to_timestamp(ts), '%Y-%m') AS month, count(*) AS n_ratings,
+       count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items
+FROM ratings WHERE ts IS NOT NULL AND rating IS NOT NULL AND isfinite(rating)
+GROUP BY 1"""

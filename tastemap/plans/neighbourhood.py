@@ -50,9 +50,12 @@ def item_neighbor_graph(clean: DataFrame, cap: int = CAP, k: int = NEIGHBORS,
 
 
 def user_neighbor_graph(clean: DataFrame, cap: int = CAP, k: int = NEIGHBORS,
-                        seed: int = DEFAULT_SEED) -> DataFrame:
+                        seed: int = DEFAULT_SEED, measure: str = "cosine") -> DataFrame:
     """The user neighbour table from ratings capped per item."""
     capped = cap_interactions(clean, by="item_id", n=cap, seed=seed)
+    if measure == "pearson":
+        sims = pearson_similarity(capped, "user_id", "item_id")
+        return top_neighbors(sims, "user_a", "user_b", "user_id", "pearson", k)
     sims = cosine_similarity(capped, "user_id", "item_id")
     return top_neighbors(sims, "user_a", "user_b", "user_id", "sim", k)
 
@@ -162,6 +165,11 @@ def item_pearson_neighbors_table(spark: SparkSession, data_dir: str) -> DataFram
     return item_neighbor_graph(clean_view(spark, data_dir), measure="pearson")[1]
 
 
+def user_pearson_neighbors_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, the 50 most correlated users by Pearson over capped co-rated items."""
+    return user_neighbor_graph(clean_view(spark, data_dir), measure="pearson")
+
+
 def user_cf_scores_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_cf_candidates(clean_view(spark, data_dir))
 

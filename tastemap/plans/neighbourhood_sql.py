@@ -191,3 +191,9 @@ USER_CF_RECOMMEND_LISTS_SQL = USER_GRAPH + USER_SCORES_CTE + _lists(100)
 ITEM_CF_RECOMMEND_LISTS_SQL = ITEM_GRAPH + ITEM_SCORES_CTE + _lists(500)
 USER_CF_TOP10_UNSEEN_SQL = USER_GRAPH + USER_SCORES_CTE + top_per_user(10, True)
 ITEM_CF_TOP10_UNSEEN_SQL = ITEM_GRAPH + ITEM_SCORES_CTE + top_per_user(10, True)
+
+USER_PEARSON_NEIGHBORS_SQL = (
+    "WITH " + CLEAN_CTE + "," + CAP_PER_ITEM_CTE + "," + moments_cte("user_id", "item_id")
+    + f",\nsims AS (SELECT user_a, user_b, {PEARSON_EXPR} AS pearson, n_common FROM moments),"
+    + _neighbors_cte("user_id", "pearson")
+    + "\nSELECT user_id, rank, neighbor_id, pearson, n_common FROM nbrs")
