@@ -17,18 +17,20 @@ from tastemap.session import scratch_path
 from tastemap.sources.tables import table_path
 from tastemap.streaming.feed import (
     classified_stream, epoch_writer, latest_epoch, read_epochs, read_feed_stream,
-    run_to_end, valid_stream)
+    run_to_end, valid_stream, with_trigger)
 
 
-def _complete(frame: DataFrame, out_dir: str, checkpoint_dir: str):
-    return (frame.writeStream.outputMode("complete").foreachBatch(epoch_writer(out_dir))
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+def _complete(frame: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None):
+    writer = (frame.writeStream.outputMode("complete").foreachBatch(epoch_writer(out_dir))
+              .option("checkpointLocation", checkpoint_dir))
+    return with_trigger(writer, trigger).start()
 
 
-def start_split_counts(spark, feed_path, out_dir, checkpoint_dir, max_files_per_trigger=None):
+def start_split_counts(spark, feed_path, out_dir, checkpoint_dir, max_files_per_trigger=None,
+                       trigger=None):
     valid = valid_stream(read_feed_stream(spark, feed_path, max_files_per_trigger))
     counts = valid.groupBy(split_of(F.col("ts")).alias("split")).agg(F.count(F.lit(1)).alias("n"))
-    return _complete(counts, out_dir, checkpoint_dir)
+    return _complete(counts, out_dir, checkpoint_dir, trigger)
 
 
 def read_split_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -39,18 +41,20 @@ def read_split_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return one_row_per_split(wide, ["n"])
 
 
-def start_reject_counts(spark, feed_path, out_dir, checkpoint_dir, max_files_per_trigger=None):
+def start_reject_counts(spark, feed_path, out_dir, checkpoint_dir, max_files_per_trigger=None,
+                        trigger=None):
     lines = classified_stream(read_feed_stream(spark, feed_path, max_files_per_trigger))
     counts = (lines.groupBy(F.coalesce(F.col("reason"), F.lit("valid")).alias("reason"))
               .agg(F.count(F.lit(1)).alias("n")))
-    return _complete(counts, out_dir, checkpoint_dir)
+    return _complete(counts, out_dir, checkpoint_dir, trigger)
 
 
 def read_reject_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_epoch(read_epochs(spark, out_dir, "reason string, n bigint"))
 
 
-def start_rating_stats(spark, feed_path, out_dir, checkpoint_dir, max_files_per_trigger=None):
+def start_rating_stats(spark, feed_path, out_dir, checkpoint_dir, max_files_per_trigger=None,
+                       trigger=None):
     """Two queries: the running line count, and the distinct user and item ids."""
     valid = valid_stream(read_feed_stream(spark, feed_path, max_files_per_trigger))
     total = valid.agg(F.count(F.lit(1)).alias("n_ratings"))
@@ -58,9 +62,10 @@ def start_rating_stats(spark, feed_path, out_dir, checkpoint_dir, max_files_per_
         F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("id")),
         F.struct(F.lit("item").alias("kind"), F.col("item_id").alias("id")))))
         .dropDuplicates(["kind", "id"]))
-    q_total = _complete(total, f"{out_dir}/total", f"{checkpoint_dir}/total")
-    q_ids = (ids.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/ids")
-             .trigger(availableNow=True).start(f"{out_dir}/ids"))
+    q_total = _complete(total, f"{out_dir}/total", f"{checkpoint_dir}/total", trigger)
+    q_ids = with_trigger(ids.writeStream.format("parquet")
+                         .option("checkpointLocation", f"{checkpoint_dir}/ids"),
+                         trigger).start(f"{out_dir}/ids")
     return [q_total, q_ids]
 
 

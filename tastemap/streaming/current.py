@@ -7,6 +7,10 @@ writes them to that epoch's folder. Both aggregates only grow, so the
 current row of a key is the maximum over everything written for it; this
 makes the table independent of arrival order and batch boundaries, and a
 replayed or half-written epoch harmless.
+
+Every ``compact_every`` epochs the merged table (one row per key) is written
+as a snapshot under ``snapshots/upto=N`` and committed with a marker; readers
+merge the newest committed snapshot with the epochs after it only.
 """
 
 from __future__ import annotations
@@ -17,10 +21,11 @@ from pyspark.sql import functions as F
 from tastemap.session import scratch_path
 from tastemap.sources.tables import table_path
 from tastemap.streaming.feed import (
-    epoch_writer, read_epochs, read_feed_stream, run_to_end, valid_stream)
+    read_epochs, read_feed_stream, run_to_end, valid_stream, with_trigger)
 
 UPDATES_SCHEMA = ("user_id bigint, item_id bigint, "
                   "latest struct<ts:bigint,offset:bigint,rating:double>, n_lines bigint")
+COMPACT_EVERY = 10
 
 
 def current_updates(valid: DataFrame) -> DataFrame:
@@ -30,21 +35,61 @@ def current_updates(valid: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_lines")))
 
 
+def _merge(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("user_id", "item_id")
+            .agg(F.max("latest").alias("latest"), F.max("n_lines").alias("n_lines")))
+
+
+def _newest_snapshot(spark: SparkSession, out_dir: str, below: int | None) -> int | None:
+    commits = read_epochs(spark, f"{out_dir}/snapshots/commits", "done int")
+    if below is not None:
+        commits = commits.where(F.col("batch_id") < below)
+    row = commits.agg(F.max("batch_id").alias("upto")).first()
+    return None if row is None else row["upto"]
+
+
+def merged_updates(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """One row per key (user_id, item_id, latest, n_lines) over epochs ≤ ``upto``."""
+    snap = _newest_snapshot(spark, out_dir, None if upto is None else upto + 1)
+    epochs = read_epochs(spark, f"{out_dir}/updates", UPDATES_SCHEMA)
+    if snap is not None:
+        epochs = epochs.where(F.col("batch_id") > snap)
+    if upto is not None:
+        epochs = epochs.where(F.col("batch_id") <= upto)
+    rows = epochs.drop("batch_id")
+    if snap is not None:
+        rows = spark.read.schema(UPDATES_SCHEMA).parquet(
+            f"{out_dir}/snapshots/table/upto={snap}").unionByName(rows)
+    return _merge(rows)
+
+
+def upsert_writer(out_dir: str, compact_every: int = COMPACT_EVERY):
+    """foreachBatch sink: the epoch's changed keys, then a periodic committed snapshot."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            merged_updates(spark, out_dir, batch_id).write.mode("overwrite").parquet(
+                f"{out_dir}/snapshots/table/upto={batch_id}")
+            spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
+                f"{out_dir}/snapshots/commits/batch_id={batch_id}")
+    return write
+
+
 def start_current_ratings(spark: SparkSession, feed_path: str, out_dir: str,
-                          checkpoint_dir: str, max_files_per_trigger: int | None = None):
+                          checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                          trigger: dict | None = None, compact_every: int = COMPACT_EVERY):
     updates = current_updates(valid_stream(
         read_feed_stream(spark, feed_path, max_files_per_trigger)))
-    return (updates.writeStream.outputMode("update")
-            .foreachBatch(epoch_writer(out_dir))
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+    writer = (updates.writeStream.outputMode("update")
+              .foreachBatch(upsert_writer(out_dir, compact_every))
+              .option("checkpointLocation", checkpoint_dir))
+    return with_trigger(writer, trigger).start()
 
 
 def read_current_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The merged table: user_id, item_id, rating, ts, updated_offset, n_lines."""
-    epochs = read_epochs(spark, out_dir, UPDATES_SCHEMA)
-    merged = (epochs.groupBy("user_id", "item_id")
-              .agg(F.max("latest").alias("latest"), F.max("n_lines").alias("n_lines")))
+    merged = merged_updates(spark, out_dir)
     return merged.select("user_id", "item_id", F.col("latest.rating").alias("rating"),
                          F.col("latest.ts").alias("ts"),
                          F.col("latest.offset").alias("updated_offset"), "n_lines")

@@ -45,6 +45,18 @@ def valid_stream(feed: DataFrame) -> DataFrame:
             .select("offset", "arrived", "user_id", "item_id", "rating", "ts"))
 
 
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def with_trigger(writer, trigger: dict | None):
+    """Apply a trigger given as keyword arguments of ``DataStreamWriter.trigger``.
+
+    ``None`` means process everything landed so far and stop; a long-running
+    deployment passes e.g. ``{"processingTime": "1 minute"}``.
+    """
+    return writer.trigger(**(trigger or AVAILABLE_NOW))
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tastemap.session import scratch_path
 from tastemap.sources.tables import table_path
-from tastemap.streaming.feed import classified_stream, read_feed_stream, run_to_end
+from tastemap.streaming.feed import classified_stream, read_feed_stream, run_to_end, with_trigger
 
 
 def start_ingest(spark: SparkSession, feed_path: str, out_dir: str, checkpoint_dir: str,
-                 max_files_per_trigger: int | None = None, available_now: bool = True):
+                 max_files_per_trigger: int | None = None, trigger: dict | None = None):
     """Start the two sinks: valid rows to ``out_dir/ratings``, rejects to ``out_dir/quarantine``.
 
     Both use Spark's file sink, whose commit log makes each epoch's files
@@ -27,8 +27,7 @@ def start_ingest(spark: SparkSession, feed_path: str, out_dir: str, checkpoint_d
     for name, frame in (("ratings", valid), ("quarantine", rejects)):
         writer = (frame.writeStream.format("parquet")
                   .option("checkpointLocation", f"{checkpoint_dir}/{name}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start(f"{out_dir}/{name}"))
+        queries.append(with_trigger(writer, trigger).start(f"{out_dir}/{name}"))
     return queries
 
 

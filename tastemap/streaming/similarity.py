@@ -42,7 +42,8 @@ from tastemap.operators.scoring import item_cf_scores
 from tastemap.operators.similarity import cosine_from_moments, pair_moments
 from tastemap.session import scratch_path
 from tastemap.sources.tables import table_path
-from tastemap.streaming.feed import read_epochs, read_feed_stream, run_to_end, valid_stream
+from tastemap.streaming.feed import (
+    read_epochs, read_feed_stream, run_to_end, valid_stream, with_trigger)
 
 CURRENT_SCHEMA = ("user_id bigint, item_id bigint, "
                   "latest struct<ts:bigint,offset:bigint,rating:double>")
@@ -206,12 +207,11 @@ def _refresh_lists(state: _State, batch_id: int, batch_users: DataFrame,
 
 def start_incremental(spark: SparkSession, feed_path: str, root: str, checkpoint_dir: str,
                       with_lists: bool = False, max_files_per_trigger: int | None = None,
-                      compact_every: int = COMPACT_EVERY):
+                      compact_every: int = COMPACT_EVERY, trigger: dict | None = None):
     valid = valid_stream(read_feed_stream(spark, feed_path, max_files_per_trigger))
     process = epoch_processor(root, with_lists=with_lists, compact_every=compact_every)
-    return (valid.writeStream.foreachBatch(process)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+    writer = valid.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    return with_trigger(writer, trigger).start()
 
 
 def incremental_item_cosine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,12 @@ def test_upsert_over_epochs_and_restart(spark, sf_odd, landing):
     land, out, ckpt = (os.path.join(root, x) for x in ("land", "out", "ckpt"))
     os.makedirs(land)
     _land(feed, land, parts[:1])
-    run_to_end(current.start_current_ratings(spark, land, out, ckpt, max_files_per_trigger=1))
+    run_to_end(current.start_current_ratings(spark, land, out, ckpt, max_files_per_trigger=1,
+                                             compact_every=2))
     _land(feed, land, parts)
-    run_to_end(current.start_current_ratings(spark, land, out, ckpt, max_files_per_trigger=1))
+    run_to_end(current.start_current_ratings(spark, land, out, ckpt, max_files_per_trigger=1,
+                                             compact_every=2))
+    assert os.path.isdir(os.path.join(out, "snapshots", "commits", "batch_id=3"))
     assert_same_rows(current.read_current_ratings(spark, out).collect(),
                      _oracle(sf_odd, streams_sql.UPSERT_CURRENT_RATINGS_SQL))
 
