@@ -33,19 +33,38 @@ def item_raters(ratings: DataFrame) -> DataFrame:
             .withColumn("n_users", F.size("users").cast("bigint")))
 
 
+# Number of salt groups in the first stage of the two-stage cap.
+CAP_SALTS = 32
+
+
 def cap_interactions(ratings: DataFrame, by: str, n: int = 500,
-                     seed: int = DEFAULT_SEED) -> DataFrame:
+                     seed: int = DEFAULT_SEED, salts: int = CAP_SALTS) -> DataFrame:
     """Keep at most ``n`` pseudo-random ratings per ``by`` key (user or item).
 
     The ratings kept are those with the smallest MD5 of 'seed:user:item', ties
-    by the other id, so the cap is repeatable. Spark plans the row_number
-    filter as a partial top-n before the shuffle (WindowGroupLimit), so a hot
-    key ships at most ``n`` rows per map task, never its whole group.
+    by the other id, so the cap is repeatable.
+
+    A key may hold a large share of all ratings, so the cap is a two-stage
+    top-n. Stage one keeps the best ``n`` per (key, salt), the salt being the
+    map partition the row comes from (mod ``salts``); stage two keeps the
+    best ``n`` per key. Spark plans each ``row_number`` filter as a partial
+    top-n before its shuffle, so a hot key sends at most ``n`` rows per map
+    task into stage one, and at most ``salts * n`` rows into its final task,
+    whatever the number of map tasks. The best n of the stage-one winners
+    are the best n overall, so the result does not depend on the salt.
+    ``salts=0`` runs a single stage.
     """
-    order = Window.partitionBy(by).orderBy(sample_key(F.col(USER), F.col(ITEM), seed),
-                                           F.col(other_axis(by)))
-    return (ratings.withColumn("_rn", F.row_number().over(order))
-            .where(F.col("_rn") <= n).drop("_rn"))
+    key = sample_key(F.col(USER), F.col(ITEM), seed)
+    tie = F.col(other_axis(by))
+    work = ratings.withColumn("_k", key)
+    if salts:
+        work = work.withColumn("_salt", F.spark_partition_id() % F.lit(salts))
+        first = Window.partitionBy(by, "_salt").orderBy("_k", tie)
+        work = (work.withColumn("_rn", F.row_number().over(first))
+                .where(F.col("_rn") <= n).drop("_rn", "_salt"))
+    final = Window.partitionBy(by).orderBy("_k", tie)
+    return (work.withColumn("_rn", F.row_number().over(final))
+            .where(F.col("_rn") <= n).drop("_rn", "_k"))
 
 
 def filter_min_support(ratings: DataFrame, by: str = ITEM, min_count: int = 2) -> DataFrame:
