@@ -1,6 +1,5 @@
 """Reference SQL (DuckDB dialect) for the queries in ``tastemap.plans.inputs``."""
 
-from tastemap.plans.neighbourhood_sql import CLEAN_CTE
 
 # Trim space, tab and CR around a string.
 _WS = "chr(32) || chr(9) || chr(13)"
