@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tastemap.session import materialize
+
 
 def factor_rank(factors: DataFrame) -> int:
     """Length of the feature arrays (one-row probe)."""
@@ -87,10 +89,10 @@ def alternating_least_squares(ratings: DataFrame, item_factors: DataFrame, round
     """Exact ALS from given item factors: each round solves users, then items.
 
     ``ratings``: user_id, item_id, rating. The item factors of every round
-    are checkpointed to the session's checkpoint folder (reliable storage,
-    not executor-local), so lineage stays one round (two solves) deep and a
-    lost executor recomputes at most one round. The ratings are persisted
-    for the whole run, since every solve reads them.
+    are written as a table under the session's checkpoint folder (reliable
+    storage, not executor-local) and read back, so lineage stays one round
+    (two solves) deep and a lost executor recomputes at most one round. The
+    ratings are persisted for the whole run, since every solve reads them.
     """
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
@@ -103,9 +105,9 @@ def alternating_least_squares(ratings: DataFrame, item_factors: DataFrame, round
             users = solve_side(data, items, "user_id", "item_id", rank, reg)
             items = solve_side(data, users, "item_id", "user_id", rank, reg)
             if checkpoint:
-                items = items.checkpoint(eager=True)
+                items = materialize(items, "als-items")
         if checkpoint:
-            users = users.checkpoint(eager=True)
+            users = materialize(users, "als-users")
         return users, items
     finally:
         data.unpersist()

@@ -63,3 +63,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in a fresh folder under the checkpoint root
+    and return it read back.
+
+    This cuts lineage like a reliable checkpoint, but computes the data once
+    (an eager ``checkpoint()`` of an uncached DataFrame computes it twice:
+    once to count, once to write). The table lives on the shared storage
+    named by ``spark.checkpoint.dir``, so it survives the loss of executors.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
