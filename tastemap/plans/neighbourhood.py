@@ -16,6 +16,7 @@ shuffle is on the key of the following join or aggregate.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemap.functions.keys import DEFAULT_SEED
 from tastemap.operators import approx
@@ -60,9 +61,29 @@ def user_neighbor_graph(clean: DataFrame, cap: int = CAP, k: int = NEIGHBORS,
     return top_neighbors(sims, "user_a", "user_b", "user_id", "sim", k)
 
 
+# Largest neighbour table broadcast to the scoring join, and a generous size
+# of one neighbour edge (item_id, neighbor_id, sim plus row overhead).
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+EDGE_BYTES = 48
+
+
 def item_cf_candidates(clean: DataFrame, cap: int = CAP, k: int = NEIGHBORS,
-                       seed: int = DEFAULT_SEED) -> DataFrame:
+                       seed: int = DEFAULT_SEED,
+                       broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Item-based scores of every reached (user, item).
+
+    The neighbour table holds at most ``k`` rows per distinct item, a bound
+    counted up front (one small aggregate over item ids). When k × items
+    edges fit under ``broadcast_limit`` the table is broadcast: the capped
+    ratings, already partitioned by user after the cap, then join, aggregate
+    per (user, item) and rank per user without shuffling the candidate rows,
+    which outnumber the ratings about k to one. Otherwise both sides are
+    shuffled on the item, and skew-join splitting handles a hot item.
+    """
     capped, neighbors = item_neighbor_graph(clean, cap, k, seed)
+    n_items = clean.select("item_id").distinct().count()
+    if n_items * k * EDGE_BYTES <= broadcast_limit:
+        neighbors = F.broadcast(neighbors)
     return item_cf_scores(capped, neighbors)
 
 
