@@ -1,0 +1,28 @@
+"""The thinning rule behind the approximate neighbour tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from tastemap.operators.approx import approx_item_neighbors, thin_hot_keys
+
+
+def test_thinning_keeps_small_keys_whole_and_shrinks_hot_keys(spark):
+    # Made-up ratings: item 1 is hot (5,000 raters), items 2-4 have 30 raters each.
+    rows = [(u, 1, 4.0) for u in range(5000)] + [(u, i, 3.0) for i in (2, 3, 4) for u in range(30)]
+    df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    thinned = thin_hot_keys(df, "item_id", budget=100)
+    counts = dict(thinned.groupBy("item_id").count().collect())
+    assert counts[2] == counts[3] == counts[4] == 30
+    assert 60 <= counts[1] <= 140
+    again = thin_hot_keys(df.repartition(7), "item_id", budget=100)
+    assert sorted(thinned.collect()) == sorted(again.collect())
+
+
+def test_approx_neighbors_have_the_exact_shape(spark, sf_small):
+    from tastemap.plans.neighbourhood import clean_view
+    nb = approx_item_neighbors(clean_view(spark, sf_small))
+    assert nb.columns == ["item_id", "rank", "neighbor_id", "sim", "n_common"]
+    per_item = nb.groupBy("item_id").agg(F.max("rank").alias("m"), F.count(F.lit(1)).alias("n"))
+    assert per_item.where("m != n or n > 50").count() == 0
+    assert nb.where(F.col("item_id") == F.col("neighbor_id")).count() == 0
