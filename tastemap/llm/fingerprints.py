@@ -85,13 +85,13 @@ def with_next(docs: DataFrame, key: str, text: str, rows_per_range: int = 500, m
     cuts = sorted(set(rows.select("_order").approxQuantile("_order", [i / ranges for i in range(1, ranges)], 0.2 / ranges))) if ranges > 1 else []
     if cuts:
         rows = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="_order", outputCol="_range",
-                          handleInvalid="keep").transform(rows)
+                          handleInvalid="keep").transform(rows).withColumn("_range", F.col("_range").cast("int"))
     else:
-        rows = rows.withColumn("_range", F.lit(0.0))
+        rows = rows.withColumn("_range", F.lit(0))
     # At most one row a range: the ranges' highest keys, each with the range that ends just above it.
     heads = rows.groupBy("_range").agg(F.max("key").alias("key")).orderBy("_range").collect()
-    guests = spark.createDataFrame([(h["key"], heads[i - 1]["_range"]) for i, h in enumerate(heads)] or [(None, 0.0)],
-                                   f"head {rows.schema['key'].dataType.simpleString()}, _before double")
+    guests = spark.createDataFrame([(h["key"], heads[i - 1]["_range"]) for i, h in enumerate(heads)] or [(None, 0)],
+                                   f"head {rows.schema['key'].dataType.simpleString()}, _before int")
     own = F.struct(F.col("_range"), F.lit(False).alias("_guest"))
     dealt = rows.join(F.broadcast(guests), F.col("key").eqNullSafe(F.col("head")), "left").select(
         "key", "body", F.explode(F.when(F.col("_before").isNull(), F.array(own)).otherwise(
