@@ -221,9 +221,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     signed = materialize(map_texts(docs.where(F.col(key).isNotNull()), [key], text, "shingle_key binary, signature binary",
                                    _signatures).withColumnRenamed(key, "doc"), "signatures")
-    texts = materialize(signed.groupBy("shingle_key").agg(F.min("doc").alias("text_id"), F.count("*").alias("n_copies")), "texts")
-    kept = signed.join(texts.select("text_id"), signed["doc"] == F.col("text_id"), "left_semi").select(
-        F.col("doc").alias("text_id"), "signature").dropDuplicates(["text_id"])
+    # Equal shingle sets have equal signatures, so any of them will do.
+    texts = materialize(signed.groupBy("shingle_key").agg(
+        F.min("doc").alias("text_id"), F.count("*").alias("n_copies"), F.first("signature").alias("signature")), "texts")
+    kept = texts.select("text_id", "signature")
 
     depth, part = prefix_length(similar), 4 * DEPTH
     nodes = kept.select("text_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(
@@ -235,7 +236,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     near = connected_components(likely, "a", "b")
     near = near.join(near.groupBy("root").agg(F.count("*").alias("size")), "root")
-    bodies = docs.select(F.col(key).alias("id"), F.col(text).alias("body"))
+    # Both sides grow with the corpus, so the texts are always joined by a shuffle, never by a broadcast.
+    bodies = docs.select(F.col(key).alias("id"), F.col(text).alias("body")).hint("merge")
     checked = in_blocks(near.join(bodies, "id"), "root", "id", "size").select("task", "block", F.col("id").alias("text_id"), "body")
     verified = materialize(_by_task(checked, _similar_links(similar), f"{_ids(signed, 'text_id')}, n_links bigint, {_ids(signed, 'linked')}"),
                            "verified-links")
