@@ -5,7 +5,7 @@ same pieces come up again and again. So each distinct piece is encoded once:
 
 1. Texts are split, a few megabytes to a block. A block lists its distinct
    pieces and, for every position, which of them stands there.
-2. The blocks' pieces are shuffled by piece. Each is encoded once for all blocks.
+2. The lists are shuffled by piece. Each piece is encoded once for all blocks.
 3. The ids return to their blocks and are put in the pieces' positions.
 
 Blocks bound what a task holds, and only a block's distinct pieces are shuffled,
@@ -15,12 +15,12 @@ not every occurrence. Decoding looks every id up in the vocabulary's table of by
 from __future__ import annotations
 
 import base64
+import zlib
 from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
@@ -28,12 +28,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.session import materialize
-
 # \s stands for Unicode white space only, without the separators 1C to 1F.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = regex.compile(SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}"))
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 6_000_000
+COLUMNS = ["target", "block", "part", "keys", "counts", "body"]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,36 +47,113 @@ def encoder(path_key: str, ranks: tuple) -> tiktoken.Encoding:
     return tiktoken.Encoding(path_key, pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens={})
 
 
-def _split_blocks(batches):
-    """Rows of (block, keys, counts, places, pieces) from rows of (key, text)."""
-    task, number = TaskContext.get().partitionId() << 33, 0
-    pack = zstandard.ZstdCompressor(level=3)
-
-    def block(keys, counts, places, known):
-        # Frequent pieces get small numbers, so that the places compress well.
-        often = np.bincount(places, minlength=len(known)).argsort(kind="stable")[::-1]
-        rank = np.empty(len(known), dtype=np.uint32)
-        rank[often] = np.arange(len(known))
-        pieces = pa.array(list(known), pa.string()).take(pa.array(often))
-        return pa.RecordBatch.from_arrays([
-            pa.array([task + number]), pa.ListArray.from_arrays([0, len(keys)], keys), pa.array([counts], pa.list_(pa.int32())),
-            pa.array([pack.compress(rank[places].astype("<u4").tobytes())], pa.binary()),
-            pa.ListArray.from_arrays([0, len(pieces)], pieces)], ["block", "keys", "counts", "places", "pieces"])
-
-    for batch in batches:
-        texts, row = batch.column(1), 0
-        while row < len(texts):
-            known: dict[str, int] = defaultdict(lambda: len(known))
-            first, counts, places, size = row, [], [], 0
-            while row < len(texts) and (size < BLOCK_CHARS or row == first):
-                text = texts[row].as_py() or ""
-                found = PIECE.findall(text)
-                places.append(np.fromiter(map(known.__getitem__, found), np.uint32, len(found)))
-                counts.append(len(found))
-                size += len(text)
-                row += 1
-            yield block(batch.column(0).slice(first, row - first), counts, np.concatenate(places), known)
-            number += 1
+def packed(body: bytes) -> bytes:
+    return zstandard.compress(body, 3)
+
+
+def _split_blocks(parts: int):
+    """Cut rows of (key, text) into blocks. Each becomes a text row and up to ``parts`` piece rows.
+
+    A piece's hash decides its part, so equal pieces of all blocks meet in one
+    part. Within it, frequent pieces come first. The text row holds the pieces'
+    numbers, index * parts + part: frequent pieces have small numbers, which pack well.
+    """
+    def run(batches):
+        task, number = TaskContext.get().partitionId() << 33, 0
+        for batch in batches:
+            texts, row = batch.column(1), 0
+            while row < len(texts):
+                known: dict[str, int] = defaultdict(lambda: len(known))
+                first, counts, places, size = row, [], [], 0
+                while row < len(texts) and (size < BLOCK_CHARS or row == first):
+                    text = texts[row].as_py() or ""
+                    found = PIECE.findall(text)
+                    places.append(np.fromiter(map(known.__getitem__, found), np.uint32, len(found)))
+                    counts.append(len(found))
+                    size += len(text)
+                    row += 1
+                places = np.concatenate(places)
+                pieces = [p.encode() for p in known]
+                part = np.array([zlib.crc32(p) % parts for p in pieces], dtype=np.int64)
+                order = np.lexsort((-np.bincount(places, minlength=len(pieces)), part))
+                begin = np.searchsorted(part[order], np.arange(parts + 1))
+                place = np.empty(len(pieces), dtype=np.uint32)
+                place[order] = (np.arange(len(pieces)) - begin[part[order]]) * parts + part[order]
+                used = np.flatnonzero(np.diff(begin))
+                block, rows = task + number, 1 + len(used)
+                bodies = [packed(place[places].astype("<u4").tobytes())]
+                # The byte FF never occurs in UTF-8.
+                bodies += [packed(b"\xff".join(pieces[i] for i in order[begin[p]:begin[p + 1]])) for p in used]
+                keys = batch.column(0).slice(first, row - first)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([block, *used.tolist()], pa.int64()), pa.array([block] * rows, pa.int64()),
+                    pa.array([-1, *used.tolist()], pa.int32()), pa.ListArray.from_arrays([0, *[len(keys)] * rows], keys),
+                    pa.array([counts, *[[]] * (rows - 1)], pa.list_(pa.int32())), pa.array(bodies, pa.binary())], COLUMNS)
+                number += 1
+    return run
+
+
+def _encode_pieces(sent):
+    """Turn the pieces of piece rows into their ids; each distinct piece is encoded once."""
+    def run(batches):
+        encoding, known = encoder(*sent.value), {}
+
+        def ids_of(piece: bytes) -> bytes:
+            if piece not in known:
+                known[piece] = np.array(encoding.encode_ordinary(piece.decode()), "<u4").tobytes()
+            return known[piece]
+
+        for batch in batches:
+            bodies = []
+            for part, body in zip(batch.column(2).to_pylist(), batch.column(5)):
+                body = body.as_py()
+                if part >= 0:
+                    ids = [ids_of(p) for p in zstandard.decompress(body).split(b"\xff")]
+                    sizes = np.array([len(ids), *(len(i) // 4 for i in ids)], "<u4")
+                    body = packed(sizes.tobytes() + b"".join(ids))
+                bodies.append(body)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(bodies, pa.binary())], COLUMNS)
+    return run
+
+
+def _put_together(parts: int, names: list[str]):
+    """Rows of (key, tokens) from a block's text row and its encoded piece rows, in this order."""
+    def tokens(text: dict, pieces: list[tuple[int, bytes]]) -> pa.RecordBatch:
+        place = np.frombuffer(zstandard.decompress(text["body"]), "<u4").astype(np.int64)
+        longest = int(place.max()) // parts + 1 if len(place) else 0
+        sizes, start, flat, total = np.zeros(longest * parts, np.int64), np.zeros(longest * parts, np.int64), [], 0
+        for part, body in pieces:
+            numbers = np.frombuffer(zstandard.decompress(body), "<u4")
+            count = int(numbers[0])
+            size = numbers[1:count + 1].astype(np.int64)
+            at = np.arange(count) * parts + part
+            sizes[at], start[at] = size, total + np.cumsum(size) - size
+            flat.append(numbers[count + 1:])
+            total += len(flat[-1])
+        flat = np.concatenate(flat) if flat else np.zeros(0, "<u4")
+        texts = np.concatenate([[0], np.cumsum(text["counts"])]).astype(np.int64)
+        out = []
+        for begin, end in zip(texts, texts[1:]):
+            own = place[begin:end]
+            size = sizes[own]
+            ids = flat[np.repeat(start[own] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+            out.append(ids.astype("<u4").tobytes())
+        return pa.RecordBatch.from_arrays([text["keys"], pa.array(out, pa.binary())], names)
+
+    def run(batches):
+        text, pieces = None, []
+        for batch in batches:
+            for row, part in enumerate(batch.column(2).to_pylist()):
+                if part < 0:
+                    if text:
+                        yield tokens(text, pieces)
+                    text, pieces = {"keys": batch.column(3)[row].values, "counts": batch.column(4)[row].as_py(),
+                                    "body": batch.column(5)[row].as_py()}, []
+                else:
+                    pieces.append((part, batch.column(5)[row].as_py()))
+        if text:
+            yield tokens(text, pieces)
+    return run
 
 
 def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -85,49 +161,16 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
 
     ``vocabulary`` is the path of a rank file that the calling process can read.
     Null counts as an empty text, which has no tokens. Special tokens are ordinary text.
+    Distinct pieces are dealt to as many parts as there are shuffle partitions.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, tuple(read_ranks(vocabulary).items())))
-    kind = docs.schema[key].dataType.simpleString()
-    blocks = materialize(docs.select(key, text).mapInArrow(
-        _split_blocks, f"block bigint, keys array<{kind}>, counts array<int>, places binary, pieces array<string>"), "blocks")
-
-    def encode_pieces(batches):
-        encoding, last = encoder(*sent.value), (None, [])
-        for batch in batches:
-            piece = pc.dictionary_encode(batch.column(2))
-            names = piece.dictionary.to_pylist()
-            ids = [last[1] if name == last[0] else encoding.encode_ordinary(name) for name in names]
-            if names:  # pieces come in order, so only the last one may go on in the next batch
-                last = names[-1], ids[-1]
-            tokens = pa.array([np.array(i, "<u4").tobytes() for i in ids], pa.binary()).take(piece.indices)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), tokens], ["block", "place", "tokens"])
-
-    pieces = blocks.select("block", F.posexplode("pieces").alias("place", "piece"))
-    encoded = pieces.repartition("piece").sortWithinPartitions("piece").mapInArrow(
-        encode_pieces, "block bigint, place int, tokens binary")
-
-    def put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
-        keys, tokens = [], []
-        order = np.argsort(words["place"].to_numpy())
-        parts = words["tokens"].take(pa.array(order)).to_pylist()
-        for row in range(texts.num_rows):
-            places = np.frombuffer(zstandard.ZstdDecompressor().decompress(texts["places"][row].as_py()), "<u4")
-            ids, at = join_pieces(parts, places)
-            ends = np.cumsum([0, *texts["counts"][row].as_py()])
-            tokens += [ids[at[i]:at[j]].tobytes() for i, j in zip(ends, ends[1:])]
-            keys.append(texts["keys"][row].values)
-        return pa.table({key: pa.chunked_array(keys), "tokens": pa.array(tokens, pa.binary())})
-
-    return (blocks.drop("pieces").groupBy("block").cogroup(encoded.groupBy("block"))
-            .applyInArrow(put_together, f"{key} {kind}, tokens binary"))
-
-
-def join_pieces(parts: list[bytes], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit ids of the parts named by ``places``, in order, and where each begins."""
-    sizes = np.array([len(p) // 4 for p in parts] or [0], dtype=np.int64)
-    flat, start = np.frombuffer(b"".join(parts), "<u4"), np.cumsum(sizes) - sizes
-    at = np.concatenate([[0], np.cumsum(sizes[places])]) if len(places) else np.zeros(1, dtype=np.int64)
-    return flat[np.arange(at[-1]) + np.repeat(start[places] - at[:-1], sizes[places])] if len(places) else flat[:0], at
+    spark = docs.sparkSession
+    sent = spark.sparkContext.broadcast((vocabulary, tuple(read_ranks(vocabulary).items())))
+    parts, kind = int(spark.conf.get("spark.sql.shuffle.partitions")), docs.schema[key].dataType.simpleString()
+    schema = f"target bigint, block bigint, part int, keys array<{kind}>, counts array<int>, body binary"
+    blocks = docs.select(key, text).mapInArrow(_split_blocks(parts), schema)
+    encoded = blocks.repartition("target").mapInArrow(_encode_pieces(sent), schema)
+    return encoded.repartition("block").sortWithinPartitions("block", "part").mapInArrow(
+        _put_together(parts, [key, "tokens"]), f"`{key}` {kind}, tokens binary")
 
 
 def decode(encoded: DataFrame, vocabulary: str, tokens: str = "tokens") -> DataFrame:
