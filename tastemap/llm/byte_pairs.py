@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 # \s stands for Unicode white space only, without the separators 1C to 1F.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = regex.compile(SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}"))
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 8_000_000
 COLUMNS = ["target", "block", "part", "keys", "counts", "body"]
 
 
@@ -51,6 +51,15 @@ def packed(body: bytes) -> bytes:
     return zstandard.compress(body, 3)
 
 
+def packed_numbers(values: np.ndarray) -> bytes:
+    """32-bit numbers, all their lowest bytes first, then the next: alike bytes pack better together."""
+    return packed(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
+
+
+def unpacked_numbers(body: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(body), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _split_blocks(parts: int):
     """Cut rows of (key, text) into blocks. Each becomes a text row and up to ``parts`` piece rows.
 
@@ -81,7 +90,7 @@ def _split_blocks(parts: int):
                 place[order] = (np.arange(len(pieces)) - begin[part[order]]) * parts + part[order]
                 used = np.flatnonzero(np.diff(begin))
                 block, rows = task + number, 1 + len(used)
-                bodies = [packed(place[places].astype("<u4").tobytes())]
+                bodies = [packed_numbers(place[places])]
                 # The byte FF never occurs in UTF-8.
                 bodies += [packed(b"\xff".join(pieces[i] for i in order[begin[p]:begin[p + 1]])) for p in used]
                 keys = batch.column(0).slice(first, row - first)
@@ -119,7 +128,7 @@ def _encode_pieces(sent):
 def _put_together(parts: int, names: list[str]):
     """Rows of (key, tokens) from a block's text row and its encoded piece rows, in this order."""
     def tokens(text: dict, pieces: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        place = np.frombuffer(zstandard.decompress(text["body"]), "<u4").astype(np.int64)
+        place = unpacked_numbers(text["body"]).astype(np.int64)
         longest = int(place.max()) // parts + 1 if len(place) else 0
         sizes, start, flat, total = np.zeros(longest * parts, np.int64), np.zeros(longest * parts, np.int64), [], 0
         for part, body in pieces:
