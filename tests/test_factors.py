@@ -117,3 +117,33 @@ def test_training_rejects_empty_input(spark):
     empty = spark.createDataFrame([], "user_id bigint, item_id bigint, rating double")
     with pytest.raises(ValueError):
         als.train(empty)
+
+
+def test_every_rating_is_trained_on_whatever_its_ids(spark):
+    """Ids beyond 32 bits, made up for the test, get factors like any others."""
+    ratings = spark.createDataFrame([(u, i, r) for u, i, r in RATINGS] + [
+        (3_000_000_000, 10, 5.0), (-5_000_000_000, 2 ** 40, 1.0)], "user_id bigint, item_id bigint, rating double")
+    model = als.train(ratings, rank=2, reg=0.1, iterations=3)
+    users, items = als.model_factors(model)
+    assert {r.id for r in users.collect()} == {r.user_id for r in ratings.collect()}
+    assert {r.id for r in items.collect()} == {r.item_id for r in ratings.collect()}
+    assert als.predict(model, ratings).count() == ratings.count()
+
+
+def test_trained_factors_hold_exactly_the_ids_of_the_training_set(spark, sf_small):
+    from tastemap.plans import evaluation, factorization
+    training = evaluation.training_with_personal(spark, sf_small)
+    factors = factorization.trained_factors(spark, sf_small)
+    for side in ("user", "item"):
+        got = sorted(r.id for r in factors.where(F.col("side") == side).collect())
+        assert got == sorted(r[0] for r in training.select(f"{side}_id").distinct().collect())
+
+
+def test_model_report_compares_the_chosen_setting_with_the_mean(spark, sf_small):
+    from tastemap.plans import evaluation, factorization
+    report = factorization.model_report(spark, sf_small).first()
+    baseline = evaluation.mean_baseline_rmse(spark, sf_small).first()
+    assert report.n_test == baseline.n_test
+    assert abs(report.baseline_rmse - baseline.baseline_rmse) < 1e-9
+    assert 0 < report.n_scored <= report.n_test
+    assert abs(report.improvement_pct - 100 * (1 - report.test_rmse / report.baseline_rmse)) < 1e-6
