@@ -9,7 +9,7 @@ makes the table independent of arrival order and batch boundaries, and a
 replayed or half-written epoch harmless.
 
 Every ``compact_every`` epochs the merged table (one row per key) is written
-as a snapshot under ``snapshots/upto=N`` and committed with a marker; readers
+as a snapshot in a fresh folder and committed with a marker that names the folder; readers
 merge the newest committed snapshot with the epochs after it only.
 """
 
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tastemap.session import scratch_path
 from tastemap.sources.tables import table_path
 from tastemap.streaming.feed import (
-    read_epochs, read_feed_stream, run_to_end, valid_stream, with_trigger)
+    commit_snapshot, new_snapshot_folder, newest_snapshot, read_epochs, read_feed_stream, run_to_end,
+    valid_stream, with_trigger)
 
 UPDATES_SCHEMA = ("user_id bigint, item_id bigint, "
                   "latest struct<ts:bigint,offset:bigint,rating:double>, n_lines bigint")
@@ -40,27 +41,20 @@ def _merge(rows: DataFrame) -> DataFrame:
             .agg(F.max("latest").alias("latest"), F.max("n_lines").alias("n_lines")))
 
 
-def _newest_snapshot(spark: SparkSession, out_dir: str, below: int | None) -> int | None:
-    commits = read_epochs(spark, f"{out_dir}/snapshots/commits", "done int")
-    if below is not None:
-        commits = commits.where(F.col("batch_id") < below)
-    row = commits.agg(F.max("batch_id").alias("upto")).first()
-    return None if row is None else row["upto"]
+def merged_updates(spark: SparkSession, out_dir: str, epoch: int | None = None) -> DataFrame:
+    """One row per key (user_id, item_id, latest, n_lines) over all epochs.
 
-
-def merged_updates(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
-    """One row per key (user_id, item_id, latest, n_lines) over epochs ≤ ``upto``."""
-    snap = _newest_snapshot(spark, out_dir, None if upto is None else upto + 1)
+    While ``epoch`` is being written, only it and what came before count, and only
+    snapshots older than it: a replayed epoch never reads what it is about to replace.
+    """
+    snap = newest_snapshot(spark, f"{out_dir}/snapshots", epoch)
     epochs = read_epochs(spark, f"{out_dir}/updates", UPDATES_SCHEMA)
-    if snap is not None:
-        epochs = epochs.where(F.col("batch_id") > snap)
-    if upto is not None:
-        epochs = epochs.where(F.col("batch_id") <= upto)
-    rows = epochs.drop("batch_id")
-    if snap is not None:
-        rows = spark.read.schema(UPDATES_SCHEMA).parquet(
-            f"{out_dir}/snapshots/table/upto={snap}").unionByName(rows)
-    return _merge(rows)
+    if epoch is not None:
+        epochs = epochs.where(F.col("batch_id") <= epoch)
+    if snap is None:
+        return _merge(epochs.drop("batch_id"))
+    rows = epochs.where(F.col("batch_id") > snap["batch_id"]).drop("batch_id")
+    return _merge(spark.read.schema(UPDATES_SCHEMA).parquet(snap["folder"]).unionByName(rows))
 
 
 def upsert_writer(out_dir: str, compact_every: int = COMPACT_EVERY):
@@ -68,11 +62,9 @@ def upsert_writer(out_dir: str, compact_every: int = COMPACT_EVERY):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
         if compact_every and (batch_id + 1) % compact_every == 0:
-            spark = batch.sparkSession
-            merged_updates(spark, out_dir, batch_id).write.mode("overwrite").parquet(
-                f"{out_dir}/snapshots/table/upto={batch_id}")
-            spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
-                f"{out_dir}/snapshots/commits/batch_id={batch_id}")
+            folder = new_snapshot_folder(f"{out_dir}/snapshots", batch_id)
+            merged_updates(batch.sparkSession, out_dir, batch_id).write.parquet(folder)
+            commit_snapshot(batch.sparkSession, f"{out_dir}/snapshots", batch_id, folder)
     return write
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -89,3 +91,22 @@ def latest_epoch(epochs: DataFrame) -> DataFrame:
     """Rows of the most recent epoch (for complete-mode results)."""
     last = epochs.agg(F.max("batch_id").alias("batch_id"))
     return epochs.join(last, "batch_id", "left_semi").drop("batch_id")
+
+
+def new_snapshot_folder(base: str, epoch: int) -> str:
+    """A fresh folder for a snapshot of everything up to ``epoch``, replayed or not."""
+    return f"{base}/upto={epoch}-{uuid.uuid4().hex[:12]}"
+
+
+def commit_snapshot(spark: SparkSession, base: str, epoch: int, folder: str) -> None:
+    """Let readers use a finished snapshot: its marker names the folder."""
+    spark.createDataFrame([(folder,)], "folder string").write.mode("overwrite").parquet(
+        f"{base}/commits/batch_id={epoch}")
+
+
+def newest_snapshot(spark: SparkSession, base: str, before: int | None = None) -> Row | None:
+    """batch_id and folder of the newest committed snapshot, of those older than ``before`` if given."""
+    commits = read_epochs(spark, f"{base}/commits", "folder string")
+    if before is not None:
+        commits = commits.where(F.col("batch_id") < before)
+    return commits.orderBy(F.desc("batch_id")).first()

@@ -21,11 +21,9 @@ and rewrites exactly the same rows.
 
 Every ``compact_every`` epochs the state is compacted: the resolved current
 ratings, the summed moments and the newest lists as of that epoch are
-written under ``snapshots/<table>/upto=N`` and then committed with a marker
-under ``snapshots/commits/upto=N``. Readers start from the newest committed
+written to a fresh folder and then committed with a marker that names it. Readers start from the newest committed
 snapshot and add only the epochs after it, so the work per epoch does not
-grow with the length of the stream. A snapshot is a pure function of the
-epochs it covers, so a replay rewrites it identically.
+grow with the length of the stream.
 """
 
 from __future__ import annotations
@@ -43,7 +41,8 @@ from tastemap.operators.similarity import cosine_from_moments, pair_moments
 from tastemap.session import scratch_path
 from tastemap.sources.tables import table_path
 from tastemap.streaming.feed import (
-    read_epochs, read_feed_stream, run_to_end, valid_stream, with_trigger)
+    commit_snapshot, new_snapshot_folder, newest_snapshot, read_epochs, read_feed_stream,
+    run_to_end, valid_stream, with_trigger)
 
 CURRENT_SCHEMA = ("user_id bigint, item_id bigint, "
                   "latest struct<ts:bigint,offset:bigint,rating:double>")
@@ -55,62 +54,48 @@ COMPACT_EVERY = 10
 
 
 class _State:
-    """Readers of the epoch tables and snapshots under one state root."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-
-    def _snapshot(self, below: int | None) -> int | None:
-        """Newest committed snapshot covering epochs < ``below`` (all if None)."""
-        commits = read_epochs(self.spark, f"{self.root}/snapshots/commits", "done int")
-        commits = commits.withColumnRenamed("batch_id", "upto")
-        if below is not None:
-            commits = commits.where(F.col("upto") < below)
-        row = commits.agg(F.max("upto").alias("upto")).first()
-        return None if row is None else row["upto"]
-
-    def _table(self, name: str, schema: str, after: int | None, upto: int | None,
-               snapshot: int | None) -> DataFrame:
+    """Readers of the epoch tables and snapshots under one state root.
+
+    While ``epoch`` is being written, only snapshots older than it are read: a
+    replayed epoch never reads what it is about to replace.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, epoch: int | None = None):
+        self.spark, self.root, self.epoch = spark, root, epoch
+
+    def _table(self, name: str, schema: str, upto: int | None) -> DataFrame:
+        snap = newest_snapshot(self.spark, f"{self.root}/snapshots", self.epoch)
         epochs = read_epochs(self.spark, f"{self.root}/{name}", schema)
-        if after is not None:
-            epochs = epochs.where(F.col("batch_id") > after)
         if upto is not None:
             epochs = epochs.where(F.col("batch_id") <= upto)
-        if snapshot is None:
+        if snap is None:
             return epochs
-        snap = self.spark.read.schema(f"{schema}, batch_id bigint").parquet(
-            f"{self.root}/snapshots/{name}/upto={snapshot}")
-        return snap.unionByName(epochs)
+        old = self.spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{snap['folder']}/{name}")
+        return old.unionByName(epochs.where(F.col("batch_id") > snap["batch_id"]))
 
     def current(self, upto: int | None = None) -> DataFrame:
         """Latest line per (user, item) over epochs ≤ ``upto`` (all if None), with batch_id."""
-        snap = self._snapshot(None if upto is None else upto + 1)
-        return self._table("current", CURRENT_SCHEMA, snap, upto, snap)
+        return self._table("current", CURRENT_SCHEMA, upto)
 
     def deltas(self, upto: int | None = None) -> DataFrame:
-        snap = self._snapshot(None if upto is None else upto + 1)
-        return self._table("deltas", DELTA_SCHEMA, snap, upto, snap)
+        return self._table("deltas", DELTA_SCHEMA, upto)
 
     def lists(self, upto: int | None = None) -> DataFrame:
-        snap = self._snapshot(None if upto is None else upto + 1)
-        return self._table("lists", LISTS_SCHEMA, snap, upto, snap)
-
-    def compact(self, upto: int, with_lists: bool) -> None:
-        """Write and commit the snapshot of everything up to epoch ``upto``."""
-        base = f"{self.root}/snapshots"
-        current = (self.current(upto).groupBy("user_id", "item_id")
-                   .agg(F.max("latest").alias("latest"), F.max("batch_id").alias("batch_id")))
-        current.write.mode("overwrite").parquet(f"{base}/current/upto={upto}")
-        moments = (self.deltas(upto).groupBy("item_a", "item_b")
-                   .agg(*[F.sum(m).alias(m) for m in _MOMENTS])
-                   .where(F.greatest(*[F.abs(F.col(m)) for m in _MOMENTS]) != 0)
-                   .withColumn("batch_id", F.lit(upto).cast("bigint")))
-        moments.write.mode("overwrite").parquet(f"{base}/deltas/upto={upto}")
+        return self._table("lists", LISTS_SCHEMA, upto)
+
+    def compact(self, with_lists: bool) -> None:
+        """Write and commit the snapshot of everything up to the epoch at hand."""
+        upto, base = self.epoch, f"{self.root}/snapshots"
+        folder = new_snapshot_folder(base, upto)
+        (self.current(upto).groupBy("user_id", "item_id")
+         .agg(F.max("latest").alias("latest"), F.max("batch_id").alias("batch_id"))
+         .write.parquet(f"{folder}/current"))
+        (self.deltas(upto).groupBy("item_a", "item_b").agg(*[F.sum(m).alias(m) for m in _MOMENTS])
+         .where(F.greatest(*[F.abs(F.col(m)) for m in _MOMENTS]) != 0)
+         .withColumn("batch_id", F.lit(upto).cast("bigint")).write.parquet(f"{folder}/deltas"))
         if with_lists:
-            newest_lists(self.lists(upto), keep_markers=False).write.mode("overwrite").parquet(
-                f"{base}/lists/upto={upto}")
-        self.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
-            f"{base}/commits/batch_id={upto}")
+            newest_lists(self.lists(upto), keep_markers=False).write.parquet(f"{folder}/lists")
+        commit_snapshot(self.spark, base, upto, folder)
 
 
 def newest_lists(lists: DataFrame, keep_markers: bool = True) -> DataFrame:
@@ -159,7 +144,7 @@ def epoch_processor(root: str, cap: int = 500, k: int = 50, n: int = 10,
                     compact_every: int = COMPACT_EVERY):
     """foreachBatch function maintaining similarities (and optionally top-n lists)."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        state = _State(batch.sparkSession, root)
+        state = _State(batch.sparkSession, root, batch_id)
         latest = (batch.groupBy("user_id", "item_id")
                   .agg(F.max(F.struct("ts", "offset", "rating")).alias("latest"))
                   .persist(StorageLevel.MEMORY_AND_DISK))
@@ -175,7 +160,7 @@ def epoch_processor(root: str, cap: int = 500, k: int = 50, n: int = 10,
             if with_lists:
                 _refresh_lists(state, batch_id, users, cap, k, n, seed)
             if compact_every and (batch_id + 1) % compact_every == 0:
-                state.compact(batch_id, with_lists)
+                state.compact(with_lists)
         finally:
             latest.unpersist()
     return process

@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tastemap.streaming import counts, current, ingest, similarity, streams_sql
 from tastemap.streaming.feed import run_to_end
@@ -101,3 +102,33 @@ def test_incremental_cosine_and_lists_equal_batch_results(spark, sf_odd, landing
                      _oracle(sf_odd, streams_sql.INCREMENTAL_ITEM_COSINE_SQL), "cosine")
     assert_same_rows(similarity.read_lists(spark, state).collect(),
                      _oracle(sf_odd, streams_sql.STREAM_ITEM_CF_TOP10_UNSEEN_SQL), "lists")
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_replaying_a_compacted_epoch_changes_nothing(spark, tmp_path, adaptive):
+    """The process may stop after a snapshot is committed, before its epoch is logged."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        lines = spark.createDataFrame([(u, i, float(1 + (u * i + e) % 5), 100 * e + i, e) for e in range(2) for u in range(3)
+                                       for i in range(3)], "user_id long, item_id long, rating double, ts long, epoch int") \
+            .withColumn("offset", F.col("ts") * 10 + F.col("user_id"))
+        table, state = str(tmp_path / "table"), str(tmp_path / "state")
+        upsert, process = current.upsert_writer(table, 2), similarity.epoch_processor(state, compact_every=2)
+
+        def run(epoch):
+            so_far = lines.where(F.col("epoch") <= epoch).drop("epoch")
+            upsert(current.current_updates(so_far), epoch)
+            process(lines.where(F.col("epoch") == epoch).drop("epoch"), epoch)
+
+        def results():
+            return [sorted(map(tuple, df.collect())) for df in (
+                current.read_current_ratings(spark, table), similarity.read_similarities(spark, state))]
+
+        for epoch in range(2):
+            run(epoch)
+        once = results()
+        run(1)
+        assert results() == once and len(once[0]) == 9 and once[1]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
