@@ -53,8 +53,8 @@ def rating_quality_report(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     known = titles.select("item_id", F.lit(True).alias("_known")).distinct()
     flagged = pairs.join(known, "item_id", "left")
     return flagged.agg(
-        F.sum("rows").cast("bigint").alias("n_rows"),
-        F.sum("variants").cast("bigint").alias("n_distinct_rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("variants"), F.lit(0)).cast("bigint").alias("n_distinct_rows"),
         F.count(F.lit(1)).alias("n_pairs"),
         F.count(F.when(F.col("rows") > 1, 1)).alias("n_repeated_pairs"),
         F.count(F.when(F.col("variants") > 1, 1)).alias("n_conflicting_pairs"),
@@ -66,7 +66,7 @@ def rating_quality_report(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def pair_volume(capped: DataFrame, entity: str = "item_id", via: str = "user_id",
-                rsd: float = 0.02) -> DataFrame:
+                rsd: float = APPROX_RSD) -> DataFrame:
     """Co-rating rows (exact) and distinct pairs (sketch) of a capped rating set.
 
     The exact count needs only each ``via`` group's size k: the sum of
@@ -95,7 +95,9 @@ def rating_activity_by_month(ratings: DataFrame) -> DataFrame:
     usable = ratings.where(F.col("ts").isNotNull() & ~F.isnan("rating")
                            & F.col("rating").isNotNull()
                            & (F.abs("rating") != F.lit(float("inf"))))
-    month = F.date_format(F.timestamp_seconds(F.col("ts")), "yyyy-MM")
+    # Counting days from the epoch gives UTC months whatever the session's time zone.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts") / 86400).cast("int"))
+    month = F.date_format(day, "yyyy-MM")
     return (usable.groupBy(month.alias("month"))
             .agg(F.count(F.lit(1)).alias("n_ratings"),
                  F.count_distinct("user_id").alias("n_users"),

@@ -71,3 +71,17 @@ def test_pair_volume_exact_rows_and_estimated_pairs(spark, sf_small):
     assert got.n_corating_rows == pairs.count()
     distinct = pairs.select("item_a", "item_b").distinct().count()
     assert abs(got.n_distinct_pairs_approx - distinct) <= 0.05 * distinct
+
+
+def test_an_empty_log_has_zeros_and_months_are_utc(spark):
+    from tastemap.operators import profiling
+    empty = spark.createDataFrame([], "user_id long, item_id long, rating double, ts long")
+    report = profiling.rating_quality_report(empty, spark.createDataFrame([], "item_id long, title string")).first()
+    assert set(report.asDict().values()) == {0}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        first = spark.createDataFrame([(1, 1, 3.0, 0)], empty.schema)
+        assert profiling.rating_activity_by_month(first).first().month == "1970-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
