@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.functions.keys import DEFAULT_SEED, sample_key
+from tastemap.session import materialize
 
 USER = "user_id"
 ITEM = "item_id"
@@ -33,6 +34,26 @@ def item_raters(ratings: DataFrame) -> DataFrame:
             .withColumn("n_users", F.size("users").cast("bigint")))
 
 
+def item_rater_chunks(ratings: DataFrame, length: int = 500) -> DataFrame:
+    """Each item's raters in order of user_id, in lists of at most ``length``: item_id, chunk, users, n_users.
+
+    Ratings are range-partitioned by item and user. A rating's number is its
+    place among its item's ratings in the partition plus those of earlier
+    partitions, so an item of any popularity is numbered by many tasks.
+    """
+    placed = materialize(ratings.select(ITEM, USER, "rating").repartitionByRange(ITEM, USER)
+                         .withColumn("_part", F.spark_partition_id()), "item-raters")
+    before = Window.partitionBy(ITEM).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(ITEM, "_part").count().select(
+        ITEM, "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(ITEM, "_part").orderBy(USER))
+    number = F.col("_start") + F.col("_place") - 1
+    return (placed.withColumn("_place", place).join(starts, [ITEM, "_part"])
+            .groupBy(ITEM, (F.floor(number / length) + 1).alias("chunk"))
+            .agg(F.sort_array(F.collect_list(F.struct(USER, "rating"))).alias("users"))
+            .withColumn("n_users", F.size("users").cast("bigint")))
+
+
 # Number of salt groups in the first stage of the two-stage cap.
 CAP_SALTS = 32
 

@@ -22,7 +22,7 @@ from tastemap.functions.keys import DEFAULT_SEED
 from tastemap.operators import approx
 from tastemap.operators.cleaning import clean_ratings
 from tastemap.operators.interactions import (
-    cap_interactions, filter_min_support, item_raters, user_histories)
+    cap_interactions, filter_min_support, item_rater_chunks, item_raters, user_histories)
 from tastemap.operators.neighbors import top_neighbors
 from tastemap.operators.ranking import as_lists, exclude_rated, top_n_per_user
 from tastemap.operators.scoring import item_cf_scores, user_cf_scores
@@ -133,6 +133,11 @@ def item_raters_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_raters(clean_view(spark, data_dir))
 
 
+def item_rater_chunks_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's clean (user_id, rating) list in chunks of 500, however many users rated it."""
+    return item_rater_chunks(clean_view(spark, data_dir))
+
+
 def capped_item_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most 500 pseudo-random clean ratings per item."""
     return cap_interactions(clean_view(spark, data_dir), by="item_id", n=CAP)

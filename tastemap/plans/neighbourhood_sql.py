@@ -138,6 +138,12 @@ SELECT item_id, list({'user_id': user_id, 'rating': rating} ORDER BY user_id) AS
        count(*) AS n_users
 FROM clean GROUP BY item_id"""
 
+ITEM_RATER_CHUNKS_SQL = "WITH " + CLEAN_CTE + """, numbered AS (
+SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY user_id) AS n FROM clean)
+SELECT item_id, (n - 1) // 500 + 1 AS chunk,
+       list({'user_id': user_id, 'rating': rating} ORDER BY user_id) AS users, count(*) AS n_users
+FROM numbered GROUP BY item_id, chunk"""
+
 CAP_ITEM_RATERS_SQL = "WITH " + CLEAN_CTE + "," + CAP_PER_ITEM_CTE + \
     "\nSELECT user_id, item_id, rating FROM capped"
 CAP_USER_ITEMS_SQL = "WITH " + CLEAN_CTE + "," + CAP_PER_USER_CTE + \
