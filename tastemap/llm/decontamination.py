@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.words import Words, lists_of, map_texts, text_chunks, winnowed
+from tastemap.llm.words import Words, keeping_columns, lists_of, map_texts, text_chunks, winnowed
 
 SHARED = 10
 GRAM = 5
@@ -155,5 +155,5 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The documents that share no passage with the benchmark, with their own columns."""
-    found = find_passages(docs, benchmark, docs.columns, text)
-    return found.where(F.size("hits") == 0).select(*docs.columns)
+    return keeping_columns(docs, text, lambda own, body: find_passages(own, benchmark, own.columns, body)
+                           .where(F.size("hits") == 0).drop("n_words", "hits", "items"))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.match_spans import count_of, span_list, with_matches
+from tastemap.llm.words import keeping_columns
 from tastemap.session import materialize
 
 # Each run of mailbox characters is tried once, from its start or the last match's end.
@@ -177,6 +178,10 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     Overlapping spans are covered by the first of them. Texts without spans,
     null ones included, stay as they are.
     """
+    return keeping_columns(docs, text, _redacted)
+
+
+def _redacted(docs: DataFrame, text: str) -> DataFrame:
     keep = docs.columns
     found = find_personal_data(docs, keep, text)
     spans = F.array_sort("spans")

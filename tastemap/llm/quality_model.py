@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.words import NOTHING, Words, map_texts
+from tastemap.llm.words import NOTHING, Words, keeping_columns, map_texts
 
 SAMPLE_ROWS = 20_000
 TREES, DEPTH, BINS, RATE = 60, 4, 64, 0.15
@@ -131,7 +131,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     table = map_texts(sample, ["label"], "body", "stats binary", lambda data, bounds: [
         pa.array([row.tobytes() for row in describe_texts(data, bounds)], pa.binary())]).toArrow()
     x = np.frombuffer(b"".join(table["stats"].to_pylist()), dtype=np.float32)
-    return grow_trees(x.reshape(table.num_rows, -1), table["label"].to_numpy())
+    return grow_trees(x.reshape(table.num_rows, -1 if table.num_rows else 1), table["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: FlatTrees, keep: list[str], text: str = "text") -> DataFrame:
@@ -156,4 +156,5 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the model doesn't reject, with their own columns."""
     model = fit_quality(docs, labels.where(~held_out()))
-    return score_quality(docs, model, docs.columns).where(F.col("score") >= KEEP_FROM).select(*docs.columns)
+    return keeping_columns(docs, "text", lambda own, text: score_quality(own, model, own.columns, text)
+                           .where(F.col("score") >= KEEP_FROM).drop("score"))

@@ -136,6 +136,16 @@ def map_texts(docs: DataFrame, keep: list[str], text: str, added: str,
     return source.mapInArrow(run, f"{outer}, {added}" if keep else added).toDF(*keep, *made)
 
 
+def keeping_columns(docs: DataFrame, text: str, work: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Run ``work`` on documents whose columns have neutral names, and give the names back.
+
+    ``work`` gets the documents and the text column's neutral name, and returns
+    the same columns. So no column of the caller's can clash with one that ``work`` adds.
+    """
+    names = docs.columns
+    return work(docs.toDF(*[f"c{i}" for i in range(len(names))]), f"c{names.index(text)}").toDF(*names)
+
+
 def _columns(ddl: str) -> list[str]:
     """The column definitions of a DDL string, cut at commas outside of brackets."""
     out, depth = [""], 0
