@@ -1,7 +1,7 @@
 """Column expressions shared by the sources and operators.
 
-All of them are built-in Spark SQL expressions, so they run inside
-whole-stage code generation on the executors.
+All of them are built-in Spark SQL expressions, so no data passes through
+Python.
 """
 
 from tastemap.functions.text import (
