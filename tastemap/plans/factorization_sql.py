@@ -24,3 +24,16 @@ SELECT user_id, rank, item_id, title, prediction FROM (
   CROSS JOIN item_factors i JOIN titles t ON t.item_id = i.id
   WHERE NOT EXISTS (SELECT 1 FROM profile p WHERE p.user_id = u.id AND p.item_id = i.id)) q
 WHERE rank <= 50"""
+
+SIMILAR_ITEMS_SAVED_SQL = """
+WITH sized AS (
+  SELECT id, CAST(features AS DOUBLE[]) AS f,
+         sqrt(list_dot_product(CAST(features AS DOUBLE[]), CAST(features AS DOUBLE[]))) AS size
+  FROM item_factors),
+pairs AS (
+  SELECT a.id AS item_id, b.id AS neighbor_id,
+         round(CASE WHEN a.size * b.size = 0 THEN 0 ELSE list_dot_product(a.f, b.f) / (a.size * b.size) END, 9) AS cosine
+  FROM sized a JOIN sized b ON a.id <> b.id)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY cosine DESC, neighbor_id) AS INTEGER) AS rank,
+       neighbor_id, cosine
+FROM pairs QUALIFY rank <= 50"""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tastemap.operators import als
 from tastemap.operators.factors import alternating_least_squares, solve_side
-from tastemap.operators.topk import top_k_by_dot
+from tastemap.operators.topk import most_similar, top_k_by_dot
+from tastemap.plans.factorization import batch_recommendations_saved
 
 RATINGS = [(1, 10, 4.0), (1, 11, 2.0), (1, 12, 5.0), (2, 10, 3.0), (2, 12, 1.0),
            (3, 11, 4.5), (3, 12, 2.5), (3, 13, 3.0), (4, 13, 5.0)]
@@ -147,3 +148,27 @@ def test_model_report_compares_the_chosen_setting_with_the_mean(spark, sf_small)
     assert abs(report.baseline_rmse - baseline.baseline_rmse) < 1e-9
     assert 0 < report.n_scored <= report.n_test
     assert abs(report.improvement_pct - 100 * (1 - report.test_rmse / report.baseline_rmse)) < 1e-6
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10 ** 9])
+def test_most_similar_items_equal_brute_force(spark, broadcast_bytes):
+    rng = np.random.default_rng(3)
+    items = {i: rng.integers(-2, 3, 3) / 4 for i in range(1, 30)} | {30: np.zeros(3)}
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in items.items()], "id bigint, features array<float>")
+    got = most_similar(frame, 5, user_block=4, item_block=7, broadcast_bytes=broadcast_bytes).collect()
+
+    def cosine(x, y):
+        size = np.linalg.norm(x) * np.linalg.norm(y)
+        return round(float(x @ y / size), 9) + 0.0 if size else 0.0
+
+    want = []
+    for i, x in items.items():
+        best = sorted((-cosine(x, y), j) for j, y in items.items() if j != i)[:5]
+        want += [(i, rank + 1, j, -s + 0.0) for rank, (s, j) in enumerate(best)]
+    assert sorted((r.item_id, r.rank, r.neighbor_id, r.cosine + 0.0) for r in got) == sorted(want)
+
+
+def test_pairs_of_blocks_are_not_shuffled(spark, sf_small):
+    plan = batch_recommendations_saved(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("BroadcastNestedLoopJoin")]
+    assert above.count("Exchange") == 1 and "MapInPandas" in above
