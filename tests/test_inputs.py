@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 import pytest
 
+from tastemap.plans import inputs, inputs_sql
 from tastemap.sources import pipe_lines, rating_lines, title_lines
+from tests.conftest import assert_same_rows, duck
 
 
 def _lines(spark, values, with_offset=False):
@@ -52,3 +57,12 @@ def test_title_lines_keep_text_and_reject_conflicts(spark):
     rejects = sorted((r.value, r.reason) for r in title_lines.title_rejects(_lines(spark, values)).collect())
     assert rejects == [("", "fields"), ("4::A::x", "conflict"), ("4::B", "conflict"),
                        ("6", "fields"), ("x::Bad", "id")]
+
+
+@pytest.mark.parametrize("read,sql", [(inputs.feed_ratings, inputs_sql.FEED_LINE_REJECTS_SQL),
+                                      (inputs.pipe_ratings, inputs_sql.PIPE_LINE_REJECTS_SQL),
+                                      (inputs.catalog_titles, inputs_sql.TITLE_LINE_REJECTS_SQL)])
+def test_readers_quarantine_what_they_reject(spark, sf_small, read, sql):
+    path = os.path.join(tempfile.mkdtemp(prefix="tastemap-rejects-"), "rejects")
+    read(spark, sf_small, path)
+    assert_same_rows(spark.read.parquet(path).collect(), duck(sf_small).execute(sql).fetchall(), read.__name__)
