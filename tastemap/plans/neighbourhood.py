@@ -15,10 +15,10 @@ shuffle is on the key of the following join or aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastemap.functions.keys import DEFAULT_SEED
+from tastemap.functions.keys import DEFAULT_SEED, weight_of
 from tastemap.operators import approx
 from tastemap.operators.cleaning import clean_ratings
 from tastemap.operators.interactions import (
@@ -28,7 +28,8 @@ from tastemap.operators.ranking import as_lists, exclude_rated, top_n_per_user
 from tastemap.operators.scoring import item_cf_scores, user_cf_scores
 from tastemap.operators.similarity import (
     co_ratings, cosine_similarity, pearson_similarity)
-from tastemap.sources.tables import read_ratings
+from tastemap.session import materialize
+from tastemap.sources.tables import read_ratings, read_titles
 
 CAP = 500
 NEIGHBORS = 50
@@ -62,27 +63,42 @@ def user_neighbor_graph(clean: DataFrame, cap: int = CAP, k: int = NEIGHBORS,
 
 
 # Largest neighbour table broadcast to the scoring join, and a generous size
-# of one neighbour edge (item_id, neighbor_id, sim plus row overhead).
+# of one neighbour edge (item_id, neighbor_id, sim plus row overhead) besides its text ids.
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 EDGE_BYTES = 48
 
 
+def neighbor_table_bytes(ratings: DataFrame, k: int) -> float:
+    """An upper bound for the size of a table with ``k`` neighbours per item of ``ratings``.
+
+    Items are counted by a sketch with 1% error, and 5% are added. Text ids
+    count with the longest one's length.
+    """
+    text = ratings.schema["item_id"].dataType.simpleString() == "string"
+    width = F.max(F.octet_length("item_id")) if text else F.lit(0)
+    n_items, width = ratings.agg(F.approx_count_distinct("item_id", 0.01), width).first()
+    return 1.05 * n_items * k * (EDGE_BYTES + 2 * (width or 0))
+
+
 def item_cf_candidates(clean: DataFrame, cap: int = CAP, k: int = NEIGHBORS,
-                       seed: int = DEFAULT_SEED,
-                       broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+                       seed: int = DEFAULT_SEED, broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+                       measure: str = "cosine", log: DataFrame | None = None) -> DataFrame:
     """Item-based scores of every reached (user, item).
 
-    The neighbour table holds at most ``k`` rows per distinct item, a bound
-    counted up front (one small aggregate over item ids). When k × items
-    edges fit under ``broadcast_limit`` the table is broadcast: the capped
-    ratings, already partitioned by user after the cap, then join, aggregate
+    The neighbour table holds at most ``k`` rows per distinct item, so its size has a bound
+    that one small aggregate finds up front. It reads ``log``, the ratings
+    before cleaning, where given. When the table fits under ``broadcast_limit`` it is
+    broadcast: the capped ratings, already partitioned by user after the cap, then join, aggregate
     per (user, item) and rank per user without shuffling the candidate rows,
     which outnumber the ratings about k to one. Otherwise both sides are
     shuffled on the item, and skew-join splitting handles a hot item.
+
+    With ``measure="pearson"``, only neighbours of positive correlation count.
     """
-    capped, neighbors = item_neighbor_graph(clean, cap, k, seed)
-    n_items = clean.select("item_id").distinct().count()
-    if n_items * k * EDGE_BYTES <= broadcast_limit:
+    capped, neighbors = item_neighbor_graph(clean, cap, k, seed, measure)
+    if measure == "pearson":
+        neighbors = neighbors.where(F.col("pearson") > 0).withColumnRenamed("pearson", "sim")
+    if neighbor_table_bytes(clean if log is None else log, k) <= broadcast_limit:
         neighbors = F.broadcast(neighbors)
     return item_cf_scores(capped, neighbors)
 
@@ -94,14 +110,37 @@ def user_cf_candidates(clean: DataFrame, cap: int = CAP, k: int = NEIGHBORS,
 
 def item_cf_recommend_from(clean: DataFrame, cap: int = CAP, k: int = NEIGHBORS,
                            n: int = ITEM_TOP_N, exclude_seen: bool = False,
-                           seed: int = DEFAULT_SEED) -> DataFrame:
+                           seed: int = DEFAULT_SEED, measure: str = "cosine",
+                           log: DataFrame | None = None) -> DataFrame:
     """Top ``n`` item-based recommendations per user: user_id, rank, item_id, score."""
-    scores = item_cf_candidates(clean, cap, k, seed)
+    scores = item_cf_candidates(clean, cap, k, seed, measure=measure, log=log)
     if exclude_seen:
         scores = exclude_rated(scores, clean)
     return top_n_per_user(scores, n)
 
 
+def explain_item_cf(clean: DataFrame, titles: DataFrame, n: int = 10, cap: int = CAP,
+                    k: int = NEIGHBORS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The rated items behind each user's ``n`` best unrated items, with titles.
+
+    One row per recommendation and rated item that led to it. The
+    contributions of a recommendation add up to its score. Capped ratings and
+    neighbours are written once, since both the ranking and its explanation read them.
+    """
+    capped, neighbors = (materialize(df, "item-graph") for df in item_neighbor_graph(clean, cap, k, seed))
+    ranked = top_n_per_user(exclude_rated(item_cf_scores(capped, neighbors), clean), n)
+    behind = (neighbors.where(F.col("sim") != 0).select(F.col("item_id").alias("because_item_id"),
+                                                        F.col("neighbor_id").alias("item_id"), "sim")
+              .join(capped.withColumnRenamed("item_id", "because_item_id"), "because_item_id")
+              .join(ranked.select("user_id", "item_id", "rank"), ["user_id", "item_id"]))
+    total = F.sum(weight_of(F.col("sim"))).over(Window.partitionBy("user_id", "item_id"))
+    because = titles.select(F.col("item_id").alias("because_item_id"), F.col("title").alias("because_title"))
+    return (behind.withColumn("contribution", weight_of(F.col("sim")) * F.col("rating") / total)
+            .join(titles.select("item_id", "title"), "item_id", "left").join(because, "because_item_id", "left")
+            .select("user_id", "rank", "item_id", "title", "because_item_id", "because_title",
+                    "rating", "sim", "contribution"))
+
+
 def user_cf_recommend_from(clean: DataFrame, cap: int = CAP, k: int = NEIGHBORS,
                            n: int = USER_TOP_N, exclude_seen: bool = False,
                            seed: int = DEFAULT_SEED) -> DataFrame:
@@ -201,7 +240,7 @@ def user_cf_scores_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_cf_scores_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_cf_candidates(clean_view(spark, data_dir))
+    return item_cf_candidates(clean_view(spark, data_dir), log=read_ratings(spark, data_dir))
 
 
 def user_cf_top100(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +250,7 @@ def user_cf_top100(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_cf_top500(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 500 item-based items per user, rated items included."""
-    return item_cf_recommend_from(clean_view(spark, data_dir), n=ITEM_TOP_N)
+    return item_cf_recommend_from(clean_view(spark, data_dir), n=ITEM_TOP_N, log=read_ratings(spark, data_dir))
 
 
 def user_cf_top100_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +268,19 @@ def user_cf_top10_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_cf_top10_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best item-based items per user among items the user has not rated."""
-    return item_cf_recommend_from(clean_view(spark, data_dir), n=10, exclude_seen=True)
+    return item_cf_recommend_from(clean_view(spark, data_dir), n=10, exclude_seen=True,
+                                  log=read_ratings(spark, data_dir))
+
+
+def item_cf_top10_unseen_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best unrated items per user, with neighbours weighted by positive Pearson correlation."""
+    return item_cf_recommend_from(clean_view(spark, data_dir), n=10, exclude_seen=True,
+                                  measure="pearson", log=read_ratings(spark, data_dir))
+
+
+def item_cf_top10_explained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user's own rated items behind each of the ten best item-based recommendations."""
+    return explain_item_cf(clean_view(spark, data_dir), read_titles(spark, data_dir))
 
 
 def approx_item_neighbors_table(spark: SparkSession, data_dir: str) -> DataFrame:

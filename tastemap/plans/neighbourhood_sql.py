@@ -180,11 +180,12 @@ USER_NEIGHBORS_SQL = USER_GRAPH + \
     "\nSELECT user_id, rank, neighbor_id, sim, n_common FROM nbrs"
 ITEM_NEIGHBORS_SQL = ITEM_GRAPH + \
     "\nSELECT item_id, rank, neighbor_id, sim, n_common FROM nbrs"
-ITEM_PEARSON_NEIGHBORS_SQL = (
+ITEM_PEARSON_GRAPH = (
     "WITH " + CLEAN_CTE + "," + CAP_PER_USER_CTE + "," + moments_cte("item_id", "user_id")
     + f",\nsims AS (SELECT item_a, item_b, {PEARSON_EXPR} AS pearson, n_common FROM moments),"
-    + _neighbors_cte("item_id", "pearson")
-    + "\nSELECT item_id, rank, neighbor_id, pearson, n_common FROM nbrs")
+    + _neighbors_cte("item_id", "pearson"))
+ITEM_PEARSON_NEIGHBORS_SQL = (
+    ITEM_PEARSON_GRAPH + "\nSELECT item_id, rank, neighbor_id, pearson, n_common FROM nbrs")
 
 USER_CF_SCORES_SQL = USER_GRAPH + USER_SCORES_CTE + \
     "\nSELECT user_id, item_id, score, n_neighbors FROM scores"
@@ -203,3 +204,16 @@ USER_PEARSON_NEIGHBORS_SQL = (
     + f",\nsims AS (SELECT user_a, user_b, {PEARSON_EXPR} AS pearson, n_common FROM moments),"
     + _neighbors_cte("user_id", "pearson")
     + "\nSELECT user_id, rank, neighbor_id, pearson, n_common FROM nbrs")
+
+ITEM_CF_TOP10_UNSEEN_PEARSON_SQL = ITEM_PEARSON_GRAPH + """,
+scores AS (
+  SELECT c.user_id, n.neighbor_id AS item_id, sum(n.w * c.rating) / sum(n.w) AS score
+  FROM capped c JOIN nbrs n ON c.item_id = n.item_id WHERE n.pearson > 0
+  GROUP BY c.user_id, n.neighbor_id)""" + top_per_user(10, True)
+
+ITEM_CF_TOP10_EXPLAINED_SQL = ITEM_GRAPH + ITEM_SCORES_CTE + ", best AS (" + top_per_user(10, True) + """)
+SELECT b.user_id, b.rank, b.item_id, t.title, c.item_id AS because_item_id, s.title AS because_title,
+       c.rating, n.sim, n.w * c.rating / sum(n.w) OVER (PARTITION BY b.user_id, b.item_id) AS contribution
+FROM best b JOIN capped c ON c.user_id = b.user_id
+JOIN nbrs n ON n.item_id = c.item_id AND n.neighbor_id = b.item_id AND n.sim <> 0
+LEFT JOIN titles t ON t.item_id = b.item_id LEFT JOIN titles s ON s.item_id = c.item_id"""
