@@ -44,7 +44,7 @@ def describe_texts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         out.append(total(table[data], bounds) * per_byte)
     length = words.stop - words.start
     again = np.zeros(len(length), dtype=np.int32)
-    again[1:] = words.hash[1:] == words.hash[:-1]
+    again[1:] = (words.hash[1:] == words.hash[:-1]) & (words.begin[1:] == words.begin[:-1])
     out += [total(length, words.first) * per_word, total(length > 15, words.first) * per_word,
             total(length < 3, words.first) * per_word, total(again, words.first) * per_word]
     owner = np.searchsorted(words.first, np.arange(len(length)), side="right") - 1
@@ -124,12 +124,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     """Fit on the ``rows`` labelled documents whose ids have the smallest hashes.
 
     Only the text's statistics are inputs. Rows without an id or a label are not used.
+    The sample is sorted, since equally good splits are told apart by the rounding of sums:
+    the same documents give the same trees however they are partitioned.
     """
     chosen = (labels.select(F.col(key).alias("id"), F.col(label).cast("double").alias("label")).dropna()
               .orderBy(F.xxhash64("id"), "label").limit(rows))
     sample = docs.select(F.col(key).alias("id"), F.col(text).alias("body")).join(F.broadcast(chosen), "id")
     table = map_texts(sample, ["label"], "body", "stats binary", lambda data, bounds: [
         pa.array([row.tobytes() for row in describe_texts(data, bounds)], pa.binary())]).toArrow()
+    table = table.sort_by([("stats", "ascending"), ("label", "ascending")])
     x = np.frombuffer(b"".join(table["stats"].to_pylist()), dtype=np.float32)
     return grow_trees(x.reshape(table.num_rows, -1 if table.num_rows else 1), table["label"].to_numpy())
 
