@@ -4,7 +4,9 @@ The templates' winnowed 3-word fingerprints form an inverted index. Documents th
 share a fingerprint with a template are its candidates. There the template is
 aligned to the document word by word, within a band around the place that the
 fingerprint suggests. An alignment that matches enough of the template is a hit,
-reported with its coverage and its place.
+reported with its coverage and its place. Licences of a family may differ in a
+single word, such as the version or "Affero". So a hit must have all such words of its
+template, and no others.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.decontamination import Fingerprints
-from tastemap.llm.license_texts import NOTICES
+from tastemap.llm.license_texts import NOTICES, TELLING
 from tastemap.llm.words import Words, lists_of, map_texts
 
 SHARED = 4  # words in a row that make a candidate
@@ -45,20 +47,38 @@ def align(template: np.ndarray, text: np.ndarray, shift: int, band: int) -> tupl
     return best
 
 
-def find_licenses(docs: DataFrame, keep: list[str], text: str = "text", templates: dict[str, str] | None = None,
+def telling_words(index: Fingerprints) -> list[tuple[set[int], set[int]]]:
+    """For every template the words that a hit must have, and those that it must not have.
+
+    Numbers must be there if the template has them. Others may stand in between, such as list numbers.
+    """
+    kinds, numbers = (set(_hashes(x).tolist()) for x in (TELLING, "0 1 2 3 4 5 6 7 8 9"))
+    own = [set(index.hash[a:b].tolist()) for a, b in zip(index.first, index.first[1:])]
+    return [(words & (kinds | numbers), kinds - words) for words in own]
+
+
+def _hashes(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    return Words(data, np.array([0, len(data)])).hash
+
+
+def find_licenses(docs: DataFrame, keep: list[str], text: str = "text",
+                  templates: dict[str, str | list[str]] | None = None,
                   coverage: float = COVERAGE) -> DataFrame:
     """Columns ``keep`` of every document and ``licenses``: array<struct<license, coverage, start, stop>>.
 
     ``start`` and ``stop`` are code points, stop exclusive. Where hits overlap, the one
     that matches more words stays, then the one with the higher coverage. Null and
-    empty texts have none. Templates are a parameter and small, so their index is sent to every task.
+    empty texts have none. A template may have several wordings. Templates are a parameter and
+    small, so their index is sent to every task.
     """
     templates = NOTICES if templates is None else templates
-    names = pa.array(list(templates), pa.string())
-    sent = docs.sparkSession.sparkContext.broadcast((names, Fingerprints(pa.array(list(templates.values()), pa.string()), SHARED, GRAM)))
+    wordings = [(name, w) for name, own in templates.items() for w in ([own] if isinstance(own, str) else own)]
+    index = Fingerprints(pa.array([w for _, w in wordings], pa.string()), SHARED, GRAM)
+    sent = docs.sparkSession.sparkContext.broadcast((pa.array([n for n, _ in wordings], pa.string()), index, telling_words(index)))
 
     def describe(data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
-        names, index = sent.value
+        names, index, telling = sent.value
         words = Words(data, bounds)
         seeds = [index.seeds(words, size, k) for size, k in index.schemes]
         p, q = (np.concatenate(x) for x in zip(*seeds)) if seeds else (np.zeros(0, int),) * 2
@@ -72,11 +92,16 @@ def find_licenses(docs: DataFrame, keep: list[str], text: str = "text", template
         for i in order:
             if last[:2] == (doc[i], item[i]) and shift[i] - last[2] <= band[i] // 2:
                 continue  # the same place, within the band that was aligned
-            last = doc[i], item[i], shift[i]
             own = slice(words.first[doc[i]], words.first[doc[i] + 1])
+            near = words.hash[own][max(0, shift[i] - band[i]):max(0, shift[i] + size[i] + band[i])]
+            needed, barred = telling[item[i]]
+            if not needed <= set(near.tolist()):
+                continue
+            last = doc[i], item[i], shift[i]
             template = index.hash[index.first[item[i]]:index.first[item[i] + 1]]
             count, first, end = align(template, words.hash[own], int(shift[i]), int(band[i]))
-            if count >= coverage * len(template):
+            found = set(words.hash[own][first:end + 1].tolist())
+            if count >= coverage * len(template) and needed <= found and not barred & found:
                 hits.append((int(doc[i]), -count, -count / len(template), int(item[i]), first + own.start, end + own.start))
         kept: list[tuple] = []
         for hit in sorted(hits):
