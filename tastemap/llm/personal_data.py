@@ -43,7 +43,7 @@ LOOSE = {
     "person": rf"(?<!\w)(?:(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}+|(?:{GIVEN_NAMES}) \p{{Lu}}\p{{Ll}}+)",
     "national_id": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "bank_account": r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?!\w)",
-    "local_phone": r"(?<![\w+) -])(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?!\w)",
+    "local_phone": r"(?<![\w+-])(?:1[-. ])?(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?!\w)",
 }
 KINDS = [*STRICT, *LOOSE]
 HELPFUL_CUES = (r"(?i)(?:e-?mail|mail|phone|tel|call|fax|mobile|contact|card|visa|mastercard|account|iban|ssn|"
@@ -74,7 +74,7 @@ def _structure_vote(kind: str, value: Column) -> Column:
     if kind == "person":
         return F.when(value.rlike(rf"^(?:{TITLES})\b"), 1).otherwise(0)
     if kind == "local_phone":
-        return F.when(value.rlike(r"^\(?[2-9]"), 1).otherwise(-1)
+        return F.when(value.rlike(r"^(?:1[-. ])?\(?[2-9]"), 1).otherwise(-1)
     return F.when(F.length(F.replace(value, F.lit(" "), F.lit(""))).between(15, 34), 1).otherwise(-1)
 
 
@@ -89,8 +89,15 @@ def _gazetteer_vote(kind: str, value: Column) -> Column:
 
 
 def _candidates(kind: str) -> Column:
-    """Every match of a kind with its votes and the classifier's features."""
-    return F.transform(F.col(kind), lambda m: F.struct(
+    """Every match of a kind with its votes and the classifier's features.
+
+    A local phone number within an international one is no match of its own.
+    """
+    matches = F.col(kind)
+    if kind == "local_phone":
+        matches = F.filter(matches, lambda m: ~F.exists("phone", lambda p: (
+            p["start"] < m["stop"]) & (p["stop"] > m["start"]) & _strict_ok("phone", p["value"])))
+    return F.transform(matches, lambda m: F.struct(
         m["start"].alias("start"), m["stop"].alias("stop"), F.lit(kind).alias("kind"),
         (_strict_ok(kind, m["value"]) if kind in STRICT else F.lit(False)).alias("strict"),
         _structure_vote(kind, m["value"]).alias("structure"), _gazetteer_vote(kind, m["value"]).alias("gazetteer"),
