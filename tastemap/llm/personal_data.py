@@ -39,13 +39,18 @@ GIVEN_NAMES = ("James|Mary|John|Patricia|Robert|Jennifer|Michael|Linda|William|E
                "Susan|Joseph|Jessica|Thomas|Sarah|Charles|Karen|Daniel|Nancy|Matthew|Anna|Hans|Peter|Klaus|Ursula|"
                "Wolfgang|Sabine|Jean|Marie|Pierre|Claire|Michel|Isabelle|José|María|Carlos|Carmen|Juan|Lucía|Wei|"
                "Mohammed|Fatima|Priya|Yuki|Olga|Ivan")
+PLACES = "Street|Road|University|Church|County|Island|Day"
+# A capitalised word, also O'Brien, McDonald or Smith-Jones, with any initials and particles before it.
+NAME = (r"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|zu) )*(?:\p{Lu}\. ?)*"
+        r"\p{Lu}(?:[\p{L}\p{M}]+|(?=['’]\p{Lu}))(?:['’-]\p{Lu}[\p{L}\p{M}]*)*")
 ACCOUNT_LENGTHS = {"NO": 15, "BE": 16, "DK|FI|NL": 18, "AT|LU": 20, "CH": 21, "DE|GB|IE": 22, "ES|SE": 24, "PT": 25,
                    "FR|IT": 27, "PL": 28}
 # Where the country's length is known, a word in capitals after the number is not taken for its last group.
 ACCOUNTS = "|".join([*(rf"(?:{c})[0-9]{{2}}(?: ?[0-9A-Z]){{{n - 4}}}(?!\w)" for c, n in ACCOUNT_LENGTHS.items()),
                      r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)"])
 LOOSE = {
-    "person": rf"(?<!\w)(?:(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}+|(?:{GIVEN_NAMES}) \p{{Lu}}\p{{Ll}}+)",
+    "person": (rf"(?<!\w)(?:(?:(?:{TITLES})\.? )+|(?:{GIVEN_NAMES})(?:-\p{{Lu}}[\p{{L}}\p{{M}}]*)* )"
+               rf"{NAME}(?: (?!(?:{PLACES})\b){NAME})*"),
     "national_id": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "bank_account": rf"(?<!\w)(?=[A-Z]{{2}}[0-9]{{2}})(?:{ACCOUNTS})",
     "local_phone": r"(?<![\w+-])(?:1[-. ])?(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?!\w)",
@@ -86,9 +91,9 @@ def _structure_vote(kind: str, value: Column) -> Column:
 def _gazetteer_vote(kind: str, value: Column) -> Column:
     known = {"email": r"(?i)\.(?:com|org|net|edu|gov|io|de|fr|es|uk|eu|info)$", "card": r"^(?:3[47]|4|5[1-5]|6)",
              "phone": r"^\+(?:1|3[0-9]|4[0-9]|5[1-8]|6[0-6]|7|8[1246]|9[0-58])",
-             "person": rf"(?:^| )(?:{GIVEN_NAMES})(?: |$)",
+             "person": rf"(?:^|[ -])(?:{GIVEN_NAMES})(?:[ -]|$)",
              "bank_account": f"^(?:{'|'.join(ACCOUNT_LENGTHS)})"}
-    denied = {"ip": r"^(?:0|10|127|255|192\.168)\.", "person": r" (?:Street|Road|University|Church|County|Island|Day)$"}
+    denied = {"ip": r"^(?:0|10|127|255|192\.168)\.", "person": f" (?:{PLACES})(?: |$)"}
     vote = F.when(value.rlike(denied[kind]), -1) if kind in denied else F.when(F.lit(False), -1)
     return (vote.when(value.rlike(known[kind]), 1) if kind in known else vote).otherwise(0)
 
