@@ -1,10 +1,10 @@
 """Find credentials by pattern, and random-looking strings by a battery of tests, in Spark SQL.
 
 Three patterns always count: an assignment to a secret-like name, a cloud
-access key and a long hexadecimal string. Any other long string that mixes
-letters and digits is tested. Its encoding (hexadecimal, base 32 or base 64)
-is inferred from its characters, and three tests ask whether it could have been
-drawn at random from that alphabet:
+access key and a long hexadecimal string. Any other long string is tested if it mixes
+letters and digits or has capitals. Its encoding (hexadecimal, base 32 or base 64)
+is inferred from its characters; without digits, only the encoding's letters
+count. Three tests ask whether it could have been drawn at random from that alphabet:
 
 * chi-squared: all symbols are equally frequent;
 * runs: the symbols move between the alphabet's halves as often as chance would;
@@ -15,6 +15,8 @@ Benjamini-Hochberg procedure decides which strings are dismissed as structured.
 It runs separately in each band of lengths, since short strings carry less
 evidence, so that among the strings dismissed in a band at most ``rate`` are
 expected to be truly random. The rest are reported as ``random``.
+
+Strings of small letters without digits are not tested: these tests can't tell them from long words.
 """
 
 from __future__ import annotations
@@ -38,13 +40,18 @@ KINDS = list(PATTERNS)
 HEX = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+LETTERS = CAPITALS + CAPITALS.lower()
 BANDS = (32, 48, 96)  # lengths at which a new band begins
 GRID = 20  # steps per power of ten to which p-values are rounded up
 
 
 def alphabet_of(value: Column) -> Column:
-    """The alphabet a string is written in; null if it lacks letters or digits."""
-    return (F.when(~value.rlike("[0-9]") | ~value.rlike("[A-Za-z]"), F.lit(None))
+    """The alphabet a string is written in; null if it has no letters, or neither digits nor capitals."""
+    return (F.when(~value.rlike("[A-Za-z]"), F.lit(None))
+            .when(value.rlike("^[A-Z]+$"), F.lit(CAPITALS))
+            .when(value.rlike("^[A-Za-z]*[A-Z][A-Za-z]*$"), F.lit(LETTERS))
+            .when(~value.rlike("[0-9]"), F.when(value.rlike("[A-Z]") & value.rlike("[a-z]"), F.lit(LETTERS + "+/")))
             .when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), F.lit(HEX))
             .when(value.rlike("^[A-Z2-7]+$"), F.lit(BASE32)).otherwise(F.lit(BASE64)))
 
