@@ -257,6 +257,11 @@ def _ids(signed: DataFrame, *names: str) -> str:
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The first document of every class of near duplicates, with its own columns."""
+    """The first document of every class of near duplicates, with its own columns.
+
+    Of rows that repeat an id and a text, one stays. Rows with a null id all stay, since they are not compared.
+    """
     first = similar_documents(docs, key, text).where(F.col(key) == F.col("class_id")).select(key)
-    return docs.join(first, key, "left_semi")
+    # Joined by a shuffle, the rows of an id already lie together when repeated ones are dropped.
+    kept = docs.join(first.hint("merge"), key, "left_semi").dropDuplicates([key, text])
+    return docs.where(F.col(key).isNull()).unionByName(kept)
