@@ -36,7 +36,6 @@ SIMILAR = 0.8
 TREES = 24
 DEPTH = 5
 RECALL = 0.99999
-LIKELY = 0.6  # of the signature's 120 hashes; over 5 standard deviations below 0.8
 BLOCK_ROWS = 2_000
 
 _random = np.random.default_rng(7)
@@ -49,6 +48,11 @@ def prefix_length(similar: float = SIMILAR, recall: float = RECALL) -> int:
     return next((d for d in range(DEPTH, 0, -1) if 1 - (1 - similar ** d) ** TREES >= recall), 1)
 
 
+def likely_share(similar: float = SIMILAR) -> float:
+    """The share of equal hashes from which texts may be this similar: 5.5 standard deviations below it."""
+    return max(0.0, similar - 5.5 * (similar * (1 - similar) / (TREES * DEPTH)) ** 0.5)
+
+
 def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles of some texts, and where each text's begin.
 
@@ -145,25 +149,27 @@ def _by_task(rows: DataFrame, describe: Callable[[pa.Table], pa.Table], schema:
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, schema)
 
 
-def _likely_links(table: pa.Table) -> pa.Table:
+def _likely_links(share: float) -> Callable[[pa.Table], pa.Table]:
     """Link every member to the first one it may be similar to, over any number of steps."""
-    task, block = table["task"].to_numpy(), table["block"].to_numpy()
-    sign = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint32).reshape(len(task), -1)
-    a, b, end = [], [], np.searchsorted(task, task, side="right")
-    alone = np.zeros(len(task), dtype=bool)  # with one block in a task, its own pairs are compared there
-    for begin in np.unique(np.searchsorted(task, task)):
-        alone[begin:end[begin]] = (block[begin:end[begin]] == block[begin]).all()
-    row, step = np.arange(len(task)), 1
-    while len(row := row[row + step < end[row]]):
-        for part in np.array_split(row, len(row) // 20_000 + 1):
-            part = part[alone[part] | (block[part] != block[part + step])]
-            near = part[(sign[part] == sign[part + step]).mean(axis=1) >= LIKELY]
-            a.append(near)
-            b.append(near + step)
-        step += 1
-    root = lowest_linked(np.concatenate([np.zeros(0, int), *a]), np.concatenate([np.zeros(0, int), *b]), len(task))
-    linked = np.flatnonzero(root != np.arange(len(task)))
-    return pa.table({"a": table["text_id"].take(pa.array(linked)), "b": table["text_id"].take(pa.array(root[linked]))})
+    def describe(table: pa.Table) -> pa.Table:
+        task, block = table["task"].to_numpy(), table["block"].to_numpy()
+        sign = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint32).reshape(len(task), -1)
+        a, b, end = [], [], np.searchsorted(task, task, side="right")
+        alone = np.zeros(len(task), dtype=bool)  # with one block in a task, its own pairs are compared there
+        for begin in np.unique(np.searchsorted(task, task)):
+            alone[begin:end[begin]] = (block[begin:end[begin]] == block[begin]).all()
+        row, step = np.arange(len(task)), 1
+        while len(row := row[row + step < end[row]]):
+            for part in np.array_split(row, len(row) // 20_000 + 1):
+                part = part[alone[part] | (block[part] != block[part + step])]
+                near = part[(sign[part] == sign[part + step]).mean(axis=1) >= share]
+                a.append(near)
+                b.append(near + step)
+            step += 1
+        root = lowest_linked(np.concatenate([np.zeros(0, int), *a]), np.concatenate([np.zeros(0, int), *b]), len(task))
+        linked = np.flatnonzero(root != np.arange(len(task)))
+        return pa.table({"a": table["text_id"].take(pa.array(linked)), "b": table["text_id"].take(pa.array(root[linked]))})
+    return describe
 
 
 def _similar_links(similar: float) -> Callable[[pa.Table], pa.Table]:
@@ -232,7 +238,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     crowded = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
     members = nodes.join(crowded, "node").join(kept, "text_id")
     likely = _by_task(in_blocks(members, "node", "text_id", "size").select("task", "block", "text_id", "signature"),
-                      _likely_links, _ids(signed, "a", "b"))
+                      _likely_links(likely_share(similar)), _ids(signed, "a", "b"))
 
     near = connected_components(likely, "a", "b")
     near = near.join(near.groupBy("root").agg(F.count("*").alias("size")), "root")
