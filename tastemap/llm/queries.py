@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemap.llm import (byte_pairs, decontamination, fingerprints, license_scan, near_duplicates, personal_data,
-                          quality_model, secret_scan, sharding, token_counts)
+from tastemap.llm import (byte_pairs, decontamination, fingerprints, infilling, license_scan, near_duplicates, personal_data,
+                          quality_model, secret_scan, sharding, source_mixing, token_counts, whitening)
 from tastemap.sources.tables import read_table
 
 
@@ -59,3 +59,15 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.section_token_report(read_table(spark, data_dir, "documents"), vocabulary())
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return infilling.infilling_report(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return whitening.whitening_report(read_table(spark, data_dir, "embeddings"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return source_mixing.mixing_report(read_table(spark, data_dir, "documents"))
