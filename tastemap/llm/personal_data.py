@@ -23,7 +23,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.match_spans import count_of, span_list, with_matches
+from tastemap.llm.match_spans import apart_from, count_of, replace_spans, span_list, with_matches
 from tastemap.llm.words import keeping_columns
 from tastemap.session import materialize
 
@@ -41,16 +41,17 @@ GIVEN_NAMES = ("James|Mary|John|Patricia|Robert|Jennifer|Michael|Linda|William|E
                "Mohammed|Fatima|Priya|Yuki|Olga|Ivan")
 PLACES = "Street|Road|University|Church|County|Island|Day"
 # A capitalised word, also O'Brien, McDonald or Smith-Jones, with any initials and particles before it.
-NAME = (r"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|zu) )*(?:\p{Lu}\. ?)*"
-        r"\p{Lu}(?:[\p{L}\p{M}]+|(?=['’]\p{Lu}))(?:['’-]\p{Lu}[\p{L}\p{M}]*)*")
+# Open repeats are possessive: a list of names can be as long as a text.
+NAME = (r"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|zu) )*+(?:\p{Lu}\. ?)*+"
+        r"\p{Lu}(?:[\p{L}\p{M}]++|(?=['’]\p{Lu}))(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+")
 ACCOUNT_LENGTHS = {"NO": 15, "BE": 16, "DK|FI|NL": 18, "AT|LU": 20, "CH": 21, "DE|GB|IE": 22, "ES|SE": 24, "PT": 25,
                    "FR|IT": 27, "PL": 28}
 # Where the country's length is known, a word in capitals after the number is not taken for its last group.
 ACCOUNTS = "|".join([*(rf"(?:{c})[0-9]{{2}}(?: ?[0-9A-Z]){{{n - 4}}}(?!\w)" for c, n in ACCOUNT_LENGTHS.items()),
                      r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)"])
 LOOSE = {
-    "person": (rf"(?<!\w)(?:(?:(?:{TITLES})\.? )+|(?:{GIVEN_NAMES})(?:-\p{{Lu}}[\p{{L}}\p{{M}}]*)* )"
-               rf"{NAME}(?: (?!(?:{PLACES})\b){NAME})*"),
+    "person": (rf"(?<!\w)(?:(?:(?:{TITLES})\.? ){{1,5}}+|(?:{GIVEN_NAMES})(?:-\p{{Lu}}[\p{{L}}\p{{M}}]*+){{0,3}}+ )"
+               rf"{NAME}(?: (?!(?:{PLACES})\b){NAME})*+"),
     "national_id": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "bank_account": rf"(?<!\w)(?=[A-Z]{{2}}[0-9]{{2}})(?:{ACCOUNTS})",
     "local_phone": r"(?<![\w+-])(?:1[-. ])?(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?!\w)",
@@ -105,8 +106,7 @@ def _candidates(kind: str) -> Column:
     """
     matches = F.col(kind)
     if kind == "local_phone":
-        matches = F.filter(matches, lambda m: ~F.exists("phone", lambda p: (
-            p["start"] < m["stop"]) & (p["stop"] > m["start"]) & _strict_ok("phone", p["value"])))
+        matches = apart_from(matches, F.filter("phone", lambda p: _strict_ok("phone", p["value"])))
     return F.transform(matches, lambda m: F.struct(
         m["start"].alias("start"), m["stop"].alias("stop"), F.lit(kind).alias("kind"),
         (_strict_ok(kind, m["value"]) if kind in STRICT else F.lit(False)).alias("strict"),
@@ -167,12 +167,14 @@ def find_personal_data(docs: DataFrame, keep: list[str], text: str = "text") ->
     """Columns ``keep`` of every document, and ``spans``: array<struct<start, stop, kind, strict>>.
 
     Null and empty texts have an empty array. Repeated documents are treated
-    alike and stay. Offsets count code points. The candidates are written once
+    alike and stay. Kept columns may have any names. Time grows with a text's length,
+    however many matches it holds. Offsets count code points. The candidates are written once
     under the checkpoint folder, so the texts are read in a single pass.
     """
-    matched = with_matches(docs.select(*keep, F.col(text).alias("_text")), "_text", STRICT | LOOSE)
+    names = [f"c{i}" for i in range(len(keep))]
+    matched = with_matches(docs.select(*keep, text).toDF(*names, "_text"), "_text", STRICT | LOOSE)
     found = materialize(matched.select(
-        *keep, F.concat(*[_candidates(k) for k in KINDS]).alias("_candidates")), "personal-data")
+        *names, F.concat(*[_candidates(k) for k in KINDS]).alias("_candidates")), "personal-data")
     counts = [r.asDict() for r in found.select(F.explode("_candidates").alias("c")).select("c.*")
               .groupBy(*FEATURES).agg(F.count("*").alias("n")).collect()]
     weights = span_classifier(counts, labeler_beliefs(counts))
@@ -185,8 +187,8 @@ def find_personal_data(docs: DataFrame, keep: list[str], text: str = "text") ->
     # A rejected match of a strict pattern is evidence for training, never a span.
     accepted = F.filter("_candidates", lambda c: c["strict"] | (
         c["kind"].isin(*LOOSE) & (odds(c) > math.log(PROBABLE / (1 - PROBABLE)))))
-    return found.select(*keep, F.transform(accepted, lambda c: F.struct(
-        c["start"], c["stop"], c["kind"], c["strict"])).alias("spans"))
+    return found.select(*names, F.transform(accepted, lambda c: F.struct(
+        c["start"], c["stop"], c["kind"], c["strict"])).alias("spans")).toDF(*keep, "spans")
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -199,22 +201,10 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _redacted(docs: DataFrame, text: str) -> DataFrame:
-    keep = docs.columns
-    found = find_personal_data(docs, keep, text)
-    spans = F.array_sort("spans")
-    body = F.col(text)
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
-
-    def step(acc, s):
-        piece = F.concat(F.substring(body, acc["at"] + 1, s["start"] - acc["at"]),
-                         F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.when(s["start"] < acc["at"], F.struct(F.greatest(acc["at"], s["stop"]).alias("at"), acc["out"].alias("out"))) \
-            .otherwise(F.struct(s["stop"].alias("at"), F.concat(acc["out"], F.array(piece)).alias("out")))
-
-    clean = F.aggregate(spans, start, step, lambda acc: F.concat(
-        F.array_join(acc["out"], ""), F.substring(body, acc["at"] + 1, F.length(body))))
-    return found.select(*[F.when(F.size("spans") > 0, clean).otherwise(body).alias(c) if c == text else F.col(c)
-                          for c in keep])
+    found = find_personal_data(docs, docs.columns, text)
+    clean = replace_spans(F.col(text), F.col("spans"), lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
+    return found.select(*[F.when(F.size("spans") > 0, clean).otherwise(F.col(c)).alias(c) if c == text else F.col(c)
+                          for c in docs.columns])
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

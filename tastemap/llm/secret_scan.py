@@ -26,7 +26,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.llm.match_spans import as_spans, count_of, span_list, with_matches
+from tastemap.llm.match_spans import apart_from, as_spans, count_of, span_list, with_matches
 from tastemap.session import materialize
 
 NAMED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -122,25 +122,25 @@ def find_secrets(docs: DataFrame, keep: list[str], text: str = "text", rate: flo
     pattern's match is not listed again. Offsets count code points. Matches are
     written once under the checkpoint folder, so texts are read in one pass.
     """
-    m = with_matches(docs.select(*keep, F.col(text).alias("_text")), "_text", PATTERNS)
+    names = [f"c{i}" for i in range(len(keep))]
+    m = with_matches(docs.select(*keep, text).toDF(*names, "_text"), "_text", PATTERNS)
     secret = F.filter("assign", lambda s: F.length(F.regexp_replace(s["value"], "^" + NAMED, "")) >= 8)
     access = F.filter("access", lambda s: F.length(s["value"]) >= 16)
     known = F.concat(as_spans(secret, "assign", 0), as_spans(access, "access", 1), as_spans(F.col("hex"), "hex", 2))
-    found = materialize(m.select(*keep, known.alias("_known"), F.col("random").alias("_random"),
+    found = materialize(m.select(*names, known.alias("_known"), apart_from(F.col("random"), known).alias("_random"),
                                  F.monotonically_increasing_id().alias("_row")), "secrets")
     strings = found.select(F.explode("_random").alias("s")).select("s.value").distinct()
     tested = materialize(with_randomness(strings), "random-strings")
     levels = {r["band"]: r["level"] for r in dismissal_levels(tested, rate).collect()}  # a row per band at most
     level = F.coalesce(*[F.when(_band(F.length("value")) == b, F.lit(p)) for b, p in levels.items()], F.lit(0.0))
     kept = tested.where(F.col("p").isNotNull() & (F.pow(F.lit(10.0), -F.floor(-F.log10("p") * GRID) / GRID) > level))
-    extra = (found.where(F.size("_random") > 0).select("_row", "_known", F.explode("_random").alias("s"))
-             .where(~F.exists("_known", lambda x: (x["start"] < F.col("s.stop")) & (x["stop"] > F.col("s.start"))))
+    extra = (found.where(F.size("_random") > 0).select("_row", F.explode("_random").alias("s"))
              .select("_row", F.col("s.value").alias("value"), F.struct(
                  F.col("s.start").alias("start"), F.lit(3).alias("rank"), F.col("s.stop").alias("stop"),
                  F.lit("random").alias("kind")).alias("span"))
              .join(kept.select("value"), "value", "left_semi").groupBy("_row").agg(F.collect_list("span").alias("_extra")))
-    return found.join(extra, "_row", "left").select(*keep, F.array_sort(F.concat(
-        "_known", F.coalesce("_extra", F.slice("_known", 1, 0)))).alias("spans"))
+    return found.join(extra, "_row", "left").select(*names, F.array_sort(F.concat(
+        "_known", F.coalesce("_extra", F.slice("_known", 1, 0)))).alias("spans")).toDF(*keep, "spans")
 
 
 def secrets_report(docs: DataFrame) -> DataFrame:
