@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,13 +74,16 @@ def _solver(rank: int, reg: float):
     return solve
 
 
+def solved(rank: int, reg: float) -> Column:
+    """The factors that solve a row's normal equations (columns n, gram, rhs)."""
+    return _solver(rank, reg)(F.col("n"), F.col("gram"), F.col("rhs"))
+
+
 def solve_side(ratings: DataFrame, fixed: DataFrame, solve_for: str, other: str,
                rank: int, reg: float) -> DataFrame:
     """New factors for every ``solve_for`` id: id, features array<double>."""
     eq = normal_equations(ratings, fixed, solve_for, other, rank)
-    solve = _solver(rank, reg)
-    return eq.select(F.col(solve_for).alias("id"),
-                     solve(F.col("n"), F.col("gram"), F.col("rhs")).alias("features"))
+    return eq.select(F.col(solve_for).alias("id"), solved(rank, reg).alias("features"))
 
 
 def alternating_least_squares(ratings: DataFrame, item_factors: DataFrame, rounds: int,

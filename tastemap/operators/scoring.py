@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tastemap.functions.keys import weight_of
 
 
-def _weighted_mean(joined: DataFrame, keys: list[str], count_name: str) -> DataFrame:
+def _weighted_mean(joined: DataFrame, keys: list[str], count_name: str, wanted: DataFrame | None) -> DataFrame:
+    if wanted is not None:
+        joined = joined.join(wanted.select(*keys), keys, "left_semi")
     agg = (joined.groupBy(*keys)
            .agg(F.sum(F.col("w") * F.col("rating")).alias("_s"),
                 F.sum("w").alias("_w"), F.count(F.lit(1)).alias(count_name)))
@@ -22,7 +24,7 @@ def _weighted_mean(joined: DataFrame, keys: list[str], count_name: str) -> DataF
             .select(*keys, (F.col("_s") / F.col("_w")).alias("score"), count_name))
 
 
-def user_cf_scores(neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
+def user_cf_scores(neighbors: DataFrame, ratings: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """score(u, i) over neighbours v of u that rated i: Σ sim·r(v, i) / Σ sim.
 
     ``neighbors``: user_id, neighbor_id, sim; ``ratings``: the uncapped clean
@@ -30,21 +32,23 @@ def user_cf_scores(neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
     adaptive execution splits that partition (skew join), and the partial
     aggregation right after the join shrinks rows before the next shuffle.
     Columns: user_id, item_id, score, n_neighbors. Zero weight sums drop.
+    Given ``wanted`` (user_id, item_id), only these pairs are scored.
     """
     edges = neighbors.select("user_id", F.col("neighbor_id").alias("_v"),
                              weight_of(F.col("sim")).alias("w"))
     rated = ratings.select(F.col("user_id").alias("_v"), "item_id", "rating")
-    return _weighted_mean(edges.join(rated, "_v"), ["user_id", "item_id"], "n_neighbors")
+    return _weighted_mean(edges.join(rated, "_v"), ["user_id", "item_id"], "n_neighbors", wanted)
 
 
-def item_cf_scores(ratings: DataFrame, neighbors: DataFrame) -> DataFrame:
+def item_cf_scores(ratings: DataFrame, neighbors: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """score(u, j) over items i that u rated with j among i's neighbours.
 
     ``ratings``: the capped clean ratings; ``neighbors``: item_id,
     neighbor_id, sim, read in the direction of the rated item.
     Columns: user_id, item_id, score, n_sources. Zero weight sums drop.
+    Given ``wanted`` (user_id, item_id), only these pairs are scored.
     """
     edges = neighbors.select("item_id", "neighbor_id", weight_of(F.col("sim")).alias("w"))
     joined = (ratings.select("user_id", "item_id", "rating").join(edges, "item_id")
               .select("user_id", F.col("neighbor_id").alias("item_id"), "w", "rating"))
-    return _weighted_mean(joined, ["user_id", "item_id"], "n_sources")
+    return _weighted_mean(joined, ["user_id", "item_id"], "n_sources", wanted)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.operators import evaluation, profiling, splits
+from tastemap.operators import effects, evaluation, profiling, splits
 from tastemap.operators.cleaning import clean_ratings
 from tastemap.operators.interactions import cap_interactions
+from tastemap.session import materialize
 from tastemap.sources.rating_lines import profile_ratings
 from tastemap.sources.tables import read_factors, read_lines, read_ratings, read_titles
 
@@ -91,3 +92,25 @@ def saved_model_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("rmse").alias("model_rmse"), "baseline_rmse",
         evaluation.improvement_pct("rmse", "baseline_rmse").alias("improvement_pct"),
         "n_scored", "n_total")
+
+
+def rating_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training user's and item's fair level: side, id, n, level.
+
+    The model's error on the test ratings, and that of always predicting the training mean, are written under the
+    checkpoint folder as ``bias-evaluation`` (bias_rmse, mean_rmse, n_test).
+    """
+    labelled = materialize(_labelled(spark, data_dir), "labelled")
+    return bias_levels(labelled)[0]
+
+
+def bias_levels(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Levels fitted to the training ratings, and the recorded one-row evaluation on the test ratings."""
+    mean, users, items = effects.fit_effects(labelled.where(F.col("split") == splits.TRAINING))
+    test = effects.predict_effects(labelled.where(F.col("split") == splits.TEST), mean, users, items)
+    error = {"bias_rmse": F.col("prediction"), "mean_rmse": F.lit(mean)}
+    report = materialize(test.agg(*[F.sqrt(F.avg(F.pow(guess - F.col("rating"), 2))).alias(name) for name, guess in error.items()],
+                                  F.count("*").alias("n_test")), "bias-evaluation")
+    levels = [side.select(F.lit(name).alias("side"), "id", "n", (F.lit(mean) + F.col("effect")).alias("level"))
+              for name, side in (("user", users), ("item", items))]
+    return levels[0].unionByName(levels[1]), report

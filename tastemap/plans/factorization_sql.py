@@ -2,6 +2,7 @@
 
 from tastemap.plans.evaluation_sql import DOT
 from tastemap.plans.inputs_sql import PERSONAL_CTE
+from tastemap.plans.neighbourhood_sql import CLEAN_CTE
 
 UNRATED_CANDIDATES_SQL = "WITH " + PERSONAL_CTE + """
 SELECT u.user_id, t.item_id
@@ -37,3 +38,15 @@ pairs AS (
 SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY cosine DESC, neighbor_id) AS INTEGER) AS rank,
        neighbor_id, cosine
 FROM pairs QUALIFY rank <= 50"""
+
+NEW_TITLES_TOP10_SQL = "WITH " + CLEAN_CTE + """,
+genre AS (SELECT DISTINCT item_id, g FROM (
+  SELECT item_id, trim(unnest(string_split(genres, '|')), chr(32) || chr(9) || chr(13)) AS g FROM titles) t WHERE g NOT IN ('', '(unknown)')),
+taste AS (SELECT user_id, g, avg(rating) AS taste FROM clean JOIN genre USING (item_id) GROUP BY user_id, g),
+scores AS (
+  SELECT user_id, item_id, round(avg(taste), 9) AS score FROM taste JOIN genre USING (g)
+  WHERE item_id NOT IN (SELECT id FROM item_factors) GROUP BY user_id, item_id)
+SELECT s.user_id, CAST(row_number() OVER (PARTITION BY s.user_id ORDER BY s.score DESC, s.item_id DESC) AS INTEGER) AS rank,
+       s.item_id, t.title, s.score
+FROM scores s JOIN titles t USING (item_id)
+WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = s.user_id AND r.item_id = s.item_id) QUALIFY rank <= 10"""

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemap.functions.keys import DEFAULT_SEED, weight_of
-from tastemap.operators import approx
 from tastemap.operators.cleaning import clean_ratings
 from tastemap.operators.interactions import (
     cap_interactions, filter_min_support, item_rater_chunks, item_raters, user_histories)
@@ -281,13 +280,3 @@ def item_cf_top10_unseen_pearson(spark: SparkSession, data_dir: str) -> DataFram
 def item_cf_top10_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's own rated items behind each of the ten best item-based recommendations."""
     return explain_item_cf(clean_view(spark, data_dir), read_titles(spark, data_dir))
-
-
-def approx_item_neighbors_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About 50 nearest items per item, from ratings with hot items thinned."""
-    return approx.approx_item_neighbors(clean_view(spark, data_dir))
-
-
-def approx_user_neighbors_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About 50 nearest users per user, from ratings with hot users thinned."""
-    return approx.approx_user_neighbors(clean_view(spark, data_dir))

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the final state of the streaming jobs."""
 
+from tastemap.plans.evaluation_sql import DOT
 from tastemap.plans.inputs_sql import rating_lines_cte
 from tastemap.plans.neighbourhood_sql import (
     CAP_PER_USER_CTE, ITEM_SCORES_CTE, item_graph, moments_cte, sims_cte, top_per_user)
@@ -39,3 +40,13 @@ INCREMENTAL_ITEM_COSINE_SQL = ("WITH " + FEED_CLEAN_CTE + "," + CAP_PER_USER_CTE
                                + "\nSELECT item_a, item_b, sim, n_common FROM sims")
 
 STREAM_ITEM_CF_TOP10_UNSEEN_SQL = item_graph(FEED_CLEAN_CTE) + ITEM_SCORES_CTE + top_per_user(10, True)
+
+STREAM_MODEL_DRIFT_SQL = "WITH " + VALID_CTE + f""",
+counted AS (SELECT user_id, item_id, rating, arg_min(CAST(arrived AS TIMESTAMP), "offset") AS arrived
+            FROM valid GROUP BY user_id, item_id, rating, ts),
+scored AS (SELECT CAST(date_trunc('month', c.arrived) AS DATE) AS month, c.rating, {DOT} AS prediction,
+                  CASE WHEN prediction IS NOT NULL THEN c.rating END AS own
+           FROM counted c LEFT JOIN user_factors u ON c.user_id = u.id LEFT JOIN item_factors i ON c.item_id = i.id)
+SELECT month, count(*) AS n_ratings, count(prediction) AS n_scored,
+       round(sqrt(avg(pow(prediction - rating, 2))), 6) AS model_rmse, round(sqrt(var_pop(own)), 6) AS mean_rmse
+FROM scored GROUP BY month"""

@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tastemap.streaming import counts, current, ingest, similarity, streams_sql
+from tastemap.operators.factors import normal_equations, solved
+from tastemap.sources.tables import read_factors
+from tastemap.streaming import counts, current, drift, factors, ingest, similarity, streams_sql
 from tastemap.streaming.feed import run_to_end
 from tests.conftest import assert_same_rows, duck
 
@@ -132,3 +134,36 @@ def test_replaying_a_compacted_epoch_changes_nothing(spark, tmp_path, adaptive):
         assert results() == once and len(once[0]) == 9 and once[1]
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_drift_over_epochs_and_restart(spark, sf_odd, landing):
+    feed, root, parts = landing
+    land, out, ckpt = (os.path.join(root, x) for x in ("land", "out", "ckpt"))
+    os.makedirs(land)
+    saved = [read_factors(spark, sf_odd, side) for side in ("user", "item")]
+    for upto in (2, 4):
+        _land(feed, land, parts[:upto])
+        run_to_end(drift.start_model_drift(spark, land, out, ckpt, *saved, max_files_per_trigger=1))
+    assert_same_rows(drift.read_model_drift(spark, out).collect(), _oracle(sf_odd, streams_sql.STREAM_MODEL_DRIFT_SQL))
+
+
+def test_current_factors_over_epochs_equal_exact_solves(spark, sf_odd, landing):
+    """Over several epochs, landed out of order, with a restart and a replayed epoch."""
+    feed, root, parts = landing
+    land, state, ckpt = (os.path.join(root, x) for x in ("land", "state", "ckpt"))
+    os.makedirs(land)
+    saved = {side: read_factors(spark, sf_odd, side) for side in ("user", "item")}
+    for upto in (2, 4):
+        _land(feed, land, parts[::-1][:upto])
+        run_to_end(factors.start_current_factors(spark, land, state, ckpt, saved["user"], saved["item"], max_files_per_trigger=1))
+    valid = factors.valid_stream(spark.read.parquet(feed))
+    factors.epoch_processor(state, saved["user"], saved["item"])(valid.limit(50), 4)  # the same lines once more change nothing
+    rows = {(r.side, r.id): r for r in factors.read_current_factors(spark, state).collect()}
+    ratings = (current.current_updates(valid).select("user_id", "item_id", "latest.rating"))
+    seen = 0
+    for side, other in (("user", "item"), ("item", "user")):
+        exact = normal_equations(ratings, saved[other], f"{side}_id", f"{other}_id", 8)
+        for r in exact.select(F.col(f"{side}_id").alias("id"), "n", solved(8, 0.1).alias("features")).collect():
+            seen += 1
+            assert rows[side, r.id].n == r.n and rows[side, r.id].features == pytest.approx(r.features, abs=1e-8)
+    assert seen == len(rows)
