@@ -7,18 +7,21 @@ least 10 shared words are hits. An item of fewer than 10 words is found as a
 whole: its only hash covers all of it.
 
 The benchmark is a query set against all documents. Its fingerprints are sent
-to the tasks in blocks of a bounded size, one scan of the documents a block,
-so the documents are never shuffled for matching.
+to the tasks in blocks of a bounded size, one scan of the documents a block.
+So documents are never shuffled for matching, only the hits of several blocks are.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.words import Words, keeping_columns, lists_of, map_texts, text_chunks, winnowed
+from tastemap.session import materialize
 
 SHARED = 10
 GRAM = 5
@@ -100,24 +103,25 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], text:
     total = query.select(F.sum(F.octet_length("body"))).first()[0] or 0
     blocks = max(1, -(-total // block_bytes))
     query = query.withColumn("block", F.pmod(F.xxhash64("id", "body"), F.lit(blocks)))
-    parts = []
-    for number in range(blocks):
+    schema = "n_words bigint, hits array<struct<first:int,last:int>>, items array<string>"
+
+    def matcher(number: int):
         rows = query.where(F.col("block") == number).select("id", "body").toArrow().combine_chunks()
         ids = rows.column("id").combine_chunks().cast(pa.string())
-        sent = spark.sparkContext.broadcast((ids, Fingerprints(rows.column("body").combine_chunks(), SHARED, GRAM)))
-        parts.append(map_texts(docs.withColumn("_row", F.monotonically_increasing_id()), ["_row", *keep], text,
-                               "n_words bigint, hits array<struct<first:int,last:int>>, items array<string>",
-                               _matcher(sent)))
+        return _matcher(spark.sparkContext.broadcast((ids, Fingerprints(rows.column("body").combine_chunks(), SHARED, GRAM))))
+
     if blocks == 1:
-        return parts[0].drop("_row")
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part)
-    merged = every.groupBy("_row").agg(
-        *[F.first(F.struct(c))[c].alias(c) for c in keep], F.first("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-    return merged.drop("_row")
+        return map_texts(docs, keep, text, schema, matcher(0))
+    # Numbered once and written, so every block finds the same documents under the same numbers. Only hits are gathered.
+    names = [f"c{i}" for i in range(len(keep))]
+    numbered = materialize(docs.select(*keep, text).toDF(*names, "body").withColumn("row", F.monotonically_increasing_id()), "numbered")
+    parts = [map_texts(numbered, ["row"], "body", schema, matcher(number)).where(F.size("hits") > 0) for number in range(blocks)]
+    merged = reduce(DataFrame.unionByName, parts).groupBy("row").agg(
+        F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    counted = map_texts(numbered, ["row", *names], "body", "n_words bigint", lambda data, bounds: [
+        pa.array(np.diff(Words(data, bounds).first), pa.int64())])
+    none = [F.coalesce(c, F.from_json(F.lit("[]"), merged.schema[c].dataType)).alias(c) for c in ("hits", "items")]
+    return counted.join(merged, "row", "left").select(*names, "n_words", *none).toDF(*keep, "n_words", "hits", "items")
 
 
 def _matcher(sent):

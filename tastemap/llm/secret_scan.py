@@ -26,7 +26,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.llm.match_spans import apart_from, as_spans, count_of, span_list, with_matches
+from tastemap.llm.match_spans import apart_from, as_spans, count_of, replace_spans, span_list, with_matches
+from tastemap.llm.words import keeping_columns
 from tastemap.session import materialize
 
 NAMED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -118,8 +119,9 @@ def dismissal_levels(tested: DataFrame, rate: float) -> DataFrame:
 def find_secrets(docs: DataFrame, keep: list[str], text: str = "text", rate: float = 0.05) -> DataFrame:
     """Columns ``keep`` of every document, and ``spans``: array<struct<start, rank, stop, kind>>.
 
-    Null and empty texts have an empty array. A random string inside a
-    pattern's match is not listed again. Offsets count code points. Matches are
+    Null and empty texts have an empty array, and repeated rows are treated alike. Kept columns may have any
+    names. Time grows with a text's length, however many matches it holds. A random string inside a pattern's
+    match is not listed again. Offsets count code points. Matches are
     written once under the checkpoint folder, so texts are read in one pass.
     """
     names = [f"c{i}" for i in range(len(keep))]
@@ -143,6 +145,21 @@ def find_secrets(docs: DataFrame, keep: list[str], text: str = "text", rate: flo
         "_known", F.coalesce("_extra", F.slice("_known", 1, 0)))).alias("spans")).toDF(*keep, "spans")
 
 
+def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The same rows and columns with every secret replaced by ``[SECRET]``; of an assignment, the name stays.
+
+    Texts without secrets, null ones included, stay as they are. Repeated rows are treated alike.
+    """
+    def work(rows: DataFrame, body: str) -> DataFrame:
+        found = find_secrets(rows, rows.columns, body)
+        named = F.transform("spans", lambda s: F.struct(
+            (s["start"] + F.when(s["kind"] == "assign", F.length(F.regexp_extract(F.substring(
+                body, s["start"] + 1, s["stop"] - s["start"]), "^" + NAMED, 0))).otherwise(0)).alias("start"), s["stop"].alias("stop")))
+        clean = replace_spans(F.col(body), named, lambda s: F.lit("[SECRET]"))
+        return found.select(*[F.when(F.size("spans") > 0, clean).otherwise(F.col(c)).alias(c) if c == body else c for c in rows.columns])
+    return keeping_columns(docs, text, work)
+
+
 def secrets_report(docs: DataFrame) -> DataFrame:
     """Per document: counts of the patterns' matches, their digest, and all spans as ``kind:start:stop``."""
     found = find_secrets(docs, ["doc_id"])
