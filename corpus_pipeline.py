@@ -4,6 +4,10 @@ Every stage takes (spark, docs, data_dir). All but the last return documents
 with their own columns: rejected documents are gone, and personal data is masked.
 ``run`` writes each stage's result under the checkpoint folder, so that a failure
 later on costs no more than its own stage.
+
+Documents with a null or empty text go through all stages like others. Rows that
+repeat an id and a text count as near duplicates, so one of them stays; rows without an id all stay.
+Empty tables give an empty result.
 """
 
 from __future__ import annotations
