@@ -35,7 +35,7 @@ def with_sketch(docs: DataFrame, text: str, name: str, size: int = SIZE) -> Data
 def merge_sketches(sketches: DataFrame, by: list[str], sketch: str, size: int = SIZE) -> DataFrame:
     """The sketch of everything in each group, from the sketches of its parts.
 
-    Only a group's ``size`` smallest hashes leave a task, so large groups are no burden.
+    Distinct hashes are shuffled once. Then only a group's ``size`` smallest leave a task, so no task gathers a large group.
     """
     hashes = sketches.select(*by, F.explode(sketch).alias("h")).distinct()
     rank = F.row_number().over(Window.partitionBy(*by).orderBy("h"))
