@@ -1,17 +1,21 @@
 """Join documents whose sets of 5-word shingles have a Jaccard similarity of 0.8 or more.
 
-Candidates come from a MinHash LSH forest. Every document has a signature in
-each of 24 tries. Two documents meet where their signatures share a prefix, and prefixes are
-shortened from the full depth until similar documents meet in some trie
-with the target recall. The steps:
+Candidates come from a MinHash LSH texts. Every document has a signature of 120
+hashes. Each trie sorts the signatures, read from a place of its own, so documents
+with a long common prefix are neighbours there. The steps:
 
 1. Documents with equal shingle sets are one text from here on, represented by
    the smallest id.
-2. Texts that meet in a trie are compared by their whole signatures. Those that may
-   be similar are linked, each to one other, not to all.
-3. Components of these links are small neighbourhoods. In each of them, all pairs
+2. Each text starts with a long prefix. Where another text shares it and nearly all
+   other hashes, that text leads it and its search is over. For the others the
+   prefix is shortened step by step, down to the longest one that
+   similar texts share in some trie with the target recall.
+3. At that last prefix every text counts for its leader, so a crowd of near copies
+   meets others as a few leaders. Leaders that meet are compared by their whole
+   signatures, with an allowance for the texts they lead, and linked if those may be similar.
+4. Components of all links are small neighbourhoods. In each of them, all pairs
    are verified exactly on their shingle sets, read once from the texts.
-4. Components of the verified links are the classes.
+5. Components of the verified links are the classes.
 
 Pairs are counted inside tasks and never become rows. A trie node or a
 neighbourhood too large for a task is dealt in blocks, one task for every two
@@ -36,6 +40,8 @@ SIMILAR = 0.8
 TREES = 24
 DEPTH = 5
 RECALL = 0.99999
+LONG_PREFIXES = (40, 20, 10)
+LED = 0.1  # the largest share of unequal hashes between a text and its leader
 BLOCK_ROWS = 2_000
 
 _random = np.random.default_rng(7)
@@ -98,6 +104,45 @@ def _signatures(data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
     return [pa.array(keys, pa.binary()), pa.array([row.tobytes() for row in mins], pa.binary())]
 
 
+def led_texts(sign: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's leader among these signatures, and how far the texts it leads are from it.
+
+    A text without a leader is its own. Distances are shares of unequal hashes. They obey
+    the triangle inequality, so a text is at most the returned distance nearer to
+    one that is led than to its leader.
+    """
+    leader, reach = np.arange(len(sign)), np.zeros(len(sign))
+    for trie in range(0, TREES, 4):
+        rows = np.flatnonzero(leader == np.arange(len(sign)))
+        turned = np.ascontiguousarray(np.roll(sign[rows], -trie * DEPTH, axis=1)[:, :LONG_PREFIXES[0]])
+        order = np.argsort(turned.view(f"V{turned.shape[1] * 4}").ravel(), kind="stable")
+        rows, turned = rows[order], turned[order]
+        for length in LONG_PREFIXES:
+            # The first text of each trie node leads those of the node that are near enough.
+            opens = np.ones(len(rows), dtype=bool)
+            opens[1:] = (turned[1:, :length] != turned[:-1, :length]).any(axis=1)
+            first = rows[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
+            other = np.flatnonzero(~opens)
+            away = (sign[rows[other]] != sign[first[other]]).mean(axis=1) + reach[rows[other]]
+            other, away = other[away <= LED], away[away <= LED]
+            leader[rows[other]] = first[other]
+            np.maximum.at(reach, first[other], away)
+            free = np.ones(len(rows), dtype=bool)
+            free[other] = False
+            rows, turned = rows[free], turned[free]
+    while (leader != leader[leader]).any():  # a leader may have found one of its own later
+        leader = leader[leader]
+    return leader, reach
+
+
+def _with_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            sign = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint32)
+            leader, reach = led_texts(sign.reshape(batch.num_rows, -1))
+            yield batch.append_column("leader", batch.column("text_id").take(pa.array(leader))).append_column("reach", pa.array(reach))
+
+
 def in_blocks(members: DataFrame, group: str, member: str, size: str) -> DataFrame:
     """Deal each group's members to blocks of about 2,000 and repeat them for every two blocks.
 
@@ -154,6 +199,7 @@ def _likely_links(share: float) -> Callable[[pa.Table], pa.Table]:
     def describe(table: pa.Table) -> pa.Table:
         task, block = table["task"].to_numpy(), table["block"].to_numpy()
         sign = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint32).reshape(len(task), -1)
+        reach = table["reach"].to_numpy()
         a, b, end = [], [], np.searchsorted(task, task, side="right")
         alone = np.zeros(len(task), dtype=bool)  # with one block in a task, its own pairs are compared there
         for begin in np.unique(np.searchsorted(task, task)):
@@ -162,7 +208,8 @@ def _likely_links(share: float) -> Callable[[pa.Table], pa.Table]:
         while len(row := row[row + step < end[row]]):
             for part in np.array_split(row, len(row) // 20_000 + 1):
                 part = part[alone[part] | (block[part] != block[part + step])]
-                near = part[(sign[part] == sign[part + step]).mean(axis=1) >= share]
+                equal = (sign[part] == sign[part + step]).mean(axis=1)
+                near = part[equal + reach[part] + reach[part + step] >= share - 1e-9]
                 a.append(near)
                 b.append(near + step)
             step += 1
@@ -194,8 +241,17 @@ def _similar_links(similar: float) -> Callable[[pa.Table], pa.Table]:
     return describe
 
 
+def _random_marks(n: int) -> np.ndarray:
+    """A random number for each set: their sums tell groups of sets apart."""
+    return np.random.default_rng(11).integers(0, 2 ** 64, n, dtype=np.uint64)
+
+
 def similar_pairs(sets: list[np.ndarray], similar: float) -> np.ndarray:
-    """Which of some sets (sorted arrays) have at least this Jaccard similarity, none with itself."""
+    """Which of some sets (sorted arrays) have at least this Jaccard similarity, none with itself.
+
+    Values that the same sets hold are counted together, so near copies cost
+    by their differences, not by their length.
+    """
     n, sizes = len(sets), np.array([len(s) for s in sets])
     value, which = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(n), sizes)
@@ -205,12 +261,18 @@ def similar_pairs(sets: list[np.ndarray], similar: float) -> np.ndarray:
     column, owner = column[keep], owner[keep]
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
+    held_by = np.add.reduceat(_random_marks(n)[owner], np.flatnonzero(np.diff(column, prepend=-1))) if len(column) else np.zeros(0)
+    _, kind, weight = np.unique(held_by, return_index=True, return_counts=True)
+    place = np.full(len(held_by), -1)
+    place[np.sort(kind)] = np.arange(len(kind))
+    weight = weight[np.argsort(kind)].astype(np.float32)
+    owner, column = owner[place[column] >= 0], place[column][place[column] >= 0]
     common, width = np.zeros((n, n), dtype=np.float32), 2_048
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    for low in range(0, len(weight), width):
         part = slice(*np.searchsorted(column, [low, low + width]))
-        has = np.zeros((n, min(width, int(column[-1]) + 1 - low)), dtype=np.float32)
+        has = np.zeros((n, len(weight[low:low + width])), dtype=np.float32)
         has[owner[part], column[part] - low] = 1
-        common += has @ has.T
+        common += (has * weight[low:low + width]) @ has.T
     near = common >= similar * (sizes[:, None] + sizes[None, :] - common.astype(np.float64)) - 1e-6
     np.fill_diagonal(near, False)
     return near
@@ -220,25 +282,31 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """One row per document: ``class_id``, ``n_copies`` and ``n_links``.
 
     ``class_id`` is the smallest id reachable over links; ``n_copies`` the
-    number of documents with an equal shingle set, itself included; ``n_links`` the number
+    number of rows with an equal shingle set, itself included; ``n_links`` the number
     of different texts at least ``similar`` to it. Null counts as an empty text, and
-    texts without words are alike only if equal. Rows that share an id count as
-    one document. Rows with a null id are left out, since nothing could refer to them.
+    texts without words are alike only if equal. Texts of any length are read whole. Repeated
+    rows are each returned and each counted in ``n_copies``. Rows with a null id are left out, since
+    nothing could refer to them. Other columns, whatever their names, are not read.
     """
     signed = materialize(map_texts(docs.where(F.col(key).isNotNull()), [key], text, "shingle_key binary, signature binary",
                                    _signatures).withColumnRenamed(key, "doc"), "signatures")
     # Equal shingle sets have equal signatures, so any of them will do.
     texts = materialize(signed.groupBy("shingle_key").agg(
-        F.min("doc").alias("text_id"), F.count("*").alias("n_copies"), F.first("signature").alias("signature")), "texts")
-    kept = texts.select("text_id", "signature")
+        F.min("doc").alias("text_id"), F.count("*").alias("n_copies"), F.first("signature").alias("signature")).mapInArrow(
+        _with_leaders, f"shingle_key binary, {_ids(signed, 'text_id')}, n_copies bigint, signature binary, "
+                       f"{_ids(signed, 'leader')}, reach double"), "texts")
 
     depth, part = prefix_length(similar), 4 * DEPTH
-    nodes = kept.select("text_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(
+    nodes = texts.select("leader", F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(
         t, F.substring("signature", t * part + 1, F.lit(4 * depth))))).alias("node"))
-    crowded = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    members = nodes.join(crowded, "node").join(kept, "text_id")
-    likely = _by_task(in_blocks(members, "node", "text_id", "size").select("task", "block", "text_id", "signature"),
-                      _likely_links(likely_share(similar)), _ids(signed, "a", "b"))
+    shared = nodes.groupBy("node").agg(F.min("leader").alias("a"), F.max("leader").alias("b")).where("a != b").select("node")
+    meetings = materialize(nodes.join(shared, "node").distinct(), "meetings")
+    leaders = texts.where("text_id = leader").select("text_id", "signature", "reach")
+    members = (meetings.join(meetings.groupBy("node").agg(F.count("*").alias("size")), "node")
+               .withColumnRenamed("leader", "text_id").join(leaders, "text_id"))
+    met = _by_task(in_blocks(members, "node", "text_id", "size").select("task", "block", "text_id", "signature", "reach"),
+                   _likely_links(likely_share(similar)), _ids(signed, "a", "b"))
+    likely = met.union(texts.where("text_id != leader").select("text_id", "leader"))
 
     near = connected_components(likely, "a", "b")
     near = near.join(near.groupBy("root").agg(F.count("*").alias("size")), "root")
