@@ -140,6 +140,17 @@ def test_trained_factors_hold_exactly_the_ids_of_the_training_set(spark, sf_smal
         assert got == sorted(r[0] for r in training.select(f"{side}_id").distinct().collect())
 
 
+def test_saved_models_predict_like_the_trained_ones(spark, sf_small, tmp_path):
+    from tastemap.plans import evaluation, factorization
+    path = str(tmp_path / "model")
+    factors = factorization.trained_factors(spark, sf_small, path)
+    model = als.FactorModel.load(spark, path)
+    assert sorted(map(tuple, als.factors_table(model).collect())) == sorted(map(tuple, factors.collect()))
+    test = evaluation.split_ratings(spark, sf_small).where("split = 'test'").select("user_id", "item_id", "rating")
+    error, scored = als.rmse_of(model, test)
+    assert scored > 0 and error > 0
+
+
 def test_model_report_compares_the_chosen_setting_with_the_mean(spark, sf_small):
     from tastemap.plans import evaluation, factorization
     report = factorization.model_report(spark, sf_small).first()
