@@ -29,3 +29,10 @@ def test_caps_and_top_k_limit_before_the_shuffle(spark, sf_small):
 def test_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(neighbourhood.item_cosine_table(spark, sf_small))
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,rating:double,ts:bigint>" in plan
+
+
+@pytest.mark.parametrize("query", [neighbourhood.item_cosine_table, neighbourhood.user_pearson_table,
+                                   neighbourhood.item_neighbors_table, neighbourhood.user_neighbors_table])
+def test_pairs_are_summed_up_and_ranked_without_a_shuffle(spark, sf_small, query):
+    above, dealt, _ = _plan(query(spark, sf_small)).partition("REPARTITION_BY_NUM")
+    assert dealt and above.count("Exchange") == 1
