@@ -183,3 +183,9 @@ def test_pairs_of_blocks_are_not_shuffled(spark, sf_small):
     plan = batch_recommendations_saved(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     above = plan[:plan.index("BroadcastNestedLoopJoin")]
     assert above.count("Exchange") == 1 and "MapInPandas" in above
+
+
+def test_fits_send_user_factors_to_few_item_blocks(spark):
+    from tastemap.operators.als import als_estimator
+    estimator = als_estimator(8, 0.1, 10, 42, blocks=12)
+    assert (estimator.getNumUserBlocks(), estimator.getNumItemBlocks()) == (12, 3)
