@@ -36,3 +36,11 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
 def test_pairs_are_summed_up_and_ranked_without_a_shuffle(spark, sf_small, query):
     above, dealt, _ = _plan(query(spark, sf_small)).partition("REPARTITION_BY_NUM")
     assert dealt and above.count("Exchange") == 1
+
+
+def test_scores_of_new_titles_are_ranked_without_a_shuffle(spark, sf_small):
+    from tastemap.plans.factorization import new_titles_top10
+    plan = _plan(new_titles_top10(spark, sf_small))
+    scores, dealt, _ = plan[plan.index("score#"):].partition("REPARTITION_BY_NUM")
+    ranking = scores[scores.rindex("Window ["):]
+    assert dealt and ranking.count("Exchange hashpartitioning") == 1
