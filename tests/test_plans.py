@@ -44,3 +44,8 @@ def test_scores_of_new_titles_are_ranked_without_a_shuffle(spark, sf_small):
     scores, dealt, _ = plan[plan.index("score#"):].partition("REPARTITION_BY_NUM")
     ranking = scores[scores.rindex("Window ["):]
     assert dealt and ranking.count("Exchange hashpartitioning") == 1
+
+
+def test_lists_are_dealt_anew_before_they_are_copied(spark, sf_small):
+    plan = _plan(neighbourhood.item_neighbors_table(spark, sf_small))
+    assert plan.count("REPARTITION_BY_NUM") == 2
