@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemap.operators.interactions import cap_interactions, filter_min_support
 from tastemap.operators.neighbors import top_neighbors
-from tastemap.operators.similarity import cosine_similarity, pearson_similarity
+from tastemap.operators.similarity import cosine_similarity, pair_moments, pearson_similarity
 from tastemap.plans.neighbourhood import item_cf_recommend_from, user_cf_recommend_from
 
 GOLDEN = [(1, 10, 5.0), (1, 20, 3.0), (1, 30, 4.0), (2, 10, 4.0), (2, 20, 2.0), (2, 40, 5.0),
@@ -117,3 +117,27 @@ def test_result_does_not_depend_on_partitioning(spark, sf_small):
     one = item_cf_recommend_from(clean, n=10, exclude_seen=True).collect()
     many = item_cf_recommend_from(clean.repartition(7), n=10, exclude_seen=True).collect()
     assert sorted(one) == sorted(many)
+
+
+@pytest.mark.parametrize("recommend", [item_cf_recommend_from, user_cf_recommend_from])
+def test_reached_items_are_ranked_where_they_are_listed(golden, recommend):
+    plan = recommend(golden, n=10, exclude_seen=True)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Exchange" not in plan.split("Generate")[0]
+
+
+def test_any_ids_and_ratings_survive_packing(spark):
+    ids = [-2 ** 63, -65537, -1, 0, 32768, 65535, 65536, 2 ** 31, 2 ** 32 + 5, 2 ** 63 - 1]
+    rows = [(u, i, float(n)) for u in (1, 2) for n, i in enumerate(ids + list(range(100, 300)))]
+    df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    for both_ways in (False, True):
+        sums = pair_moments(df, "item_id", "user_id", both_ways=both_ways)
+        found = {(r.item_a, r.item_b): (r.n_common, r.sx, r.sy) for r in sums.collect()}
+        stars = {i: r for _, i, r in rows}
+        assert found == {(a, b): (2, 2 * stars[a], 2 * stars[b]) for a in stars for b in stars if (a != b if both_ways else a < b)}
+
+
+def test_long_histories_are_scored_in_several_lists(spark, monkeypatch):
+    df = spark.createDataFrame(GOLDEN, "user_id bigint, item_id bigint, rating double")
+    whole = sorted(user_cf_recommend_from(df).collect())
+    monkeypatch.setattr("tastemap.operators.scoring.LIST_LENGTH", 2)
+    assert sorted(user_cf_recommend_from(df).collect()) == whole
