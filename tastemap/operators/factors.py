@@ -19,7 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tastemap.session import materialize
+from tastemap.session import materialize, tasks_for
+
+# Ratings that one task solves for, on average.
+RATINGS_PER_TASK = 2_000_000
+# Largest item factor table that every executor gets whole, in bytes.
+BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def factor_rank(factors: DataFrame) -> int:
@@ -94,18 +99,24 @@ def alternating_least_squares(ratings: DataFrame, item_factors: DataFrame, round
     ``ratings``: user_id, item_id, rating. The item factors of every round
     are written as a table under the session's checkpoint folder (reliable
     storage, not executor-local) and read back, so lineage stays one round
-    (two solves) deep and a lost executor recomputes at most one round. The
-    ratings are persisted for the whole run, since every solve reads them.
+    (two solves) deep and a lost executor recomputes at most one round.
+
+    The ratings are dealt by user and persisted for the whole run, since every solve
+    reads them. While the item factors are small enough to be broadcast, users are solved where their
+    ratings are. What a round then shuffles is one partial sum per item and task, not per user and task.
     """
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
     rank = rank or factor_rank(item_factors)
     items = item_factors.select("id", F.col("features"))
-    data = ratings.select("user_id", "item_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
+    small = item_factors.count() * (8 * rank + 16) <= BROADCAST_BYTES
+    rows = materialize(ratings.select("user_id", "item_id", "rating"), "als-ratings")
+    data = rows.repartition(tasks_for(rows, RATINGS_PER_TASK), "user_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        data.count()   # so that its partitioning is known when the solves are planned
         users = None
         for _ in range(rounds):
-            users = solve_side(data, items, "user_id", "item_id", rank, reg)
+            users = solve_side(data, F.broadcast(items) if small else items, "user_id", "item_id", rank, reg)
             items = solve_side(data, users, "item_id", "user_id", rank, reg)
             if checkpoint:
                 items = materialize(items, "als-items")

@@ -189,3 +189,17 @@ def test_fits_send_user_factors_to_few_item_blocks(spark):
     from tastemap.operators.als import als_estimator
     estimator = als_estimator(8, 0.1, 10, 42, blocks=12)
     assert (estimator.getNumUserBlocks(), estimator.getNumItemBlocks()) == (12, 3)
+
+
+def test_users_are_solved_where_their_ratings_are(frames, monkeypatch):
+    from tastemap.operators import factors
+    ratings, items = frames
+    plans, solve = [], factors.solve_side
+
+    def watched(*args):
+        solved = solve(*args)
+        plans.append(solved._jdf.queryExecution().executedPlan().toString())
+        return solved
+    monkeypatch.setattr(factors, "solve_side", watched)
+    factors.alternating_least_squares(ratings, items, rounds=1, reg=0.1, rank=2)
+    assert "Exchange hashpartitioning" not in plans[0].split("InMemoryTableScan")[0]
