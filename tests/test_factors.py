@@ -203,3 +203,18 @@ def test_users_are_solved_where_their_ratings_are(frames, monkeypatch):
     monkeypatch.setattr(factors, "solve_side", watched)
     factors.alternating_least_squares(ratings, items, rounds=1, reg=0.1, rank=2)
     assert "Exchange hashpartitioning" not in plans[0].split("InMemoryTableScan")[0]
+
+
+@pytest.mark.parametrize("k", [1, 10, 300])
+def test_best_scores_are_found_without_sorting_all(monkeypatch, k):
+    from tastemap.operators import topk
+    rng = np.random.default_rng(k)
+    scores, ids = rng.integers(0, 50, (20, 2000)).astype(float), rng.permutation(2000)
+    scores[rng.random(scores.shape) < 0.1] = -np.inf
+    scores[3] = -np.inf
+    sizes, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda a, *args, **kw: sizes.append(a.shape[1]) or partition(a, *args, **kw))
+    row, column = topk._best(scores, ids, k)
+    want = [(r, c) for r in range(20) for c in sorted(np.flatnonzero(scores[r] > -np.inf), key=lambda c: (-scores[r, c], ids[c]))[:k]]
+    assert list(zip(row, column)) == want
+    assert k == 300 or sizes[0] <= 20 * k
