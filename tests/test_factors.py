@@ -218,3 +218,18 @@ def test_best_scores_are_found_without_sorting_all(monkeypatch, k):
     want = [(r, c) for r in range(20) for c in sorted(np.flatnonzero(scores[r] > -np.inf), key=lambda c: (-scores[r, c], ids[c]))[:k]]
     assert list(zip(row, column)) == want
     assert k == 300 or sizes[0] <= 20 * k
+
+
+def test_excluded_pairs_are_looked_up_without_a_table_of_all_pairs(monkeypatch):
+    from tastemap.operators import topk
+    users, items = np.array([7, 3, 5]), np.array([20, 40, 10, 30])
+    gone = np.array([5, 7, 9, 7]), np.array([10, 40, 10, 99])
+    scores = np.ones((3, 4))
+    shapes, zeros = [], np.zeros
+    monkeypatch.setattr(np, "zeros", lambda shape, *args, **kw: shapes.append(shape) or zeros(shape, *args, **kw))
+    topk._exclude(scores, users, items, *gone)
+    assert (3, 4) not in shapes
+    assert np.argwhere(scores < 0).tolist() == [[0, 1], [2, 2]]
+    repeated = np.ones((4, 4))
+    topk._exclude(repeated, np.append(users, 5), items, *gone)
+    assert np.argwhere(repeated < 0).tolist() == [[0, 1], [2, 2], [3, 2]]
