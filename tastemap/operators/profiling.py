@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemap.session import tasks_for
+
 # Relative standard deviation asked of the HyperLogLog++ sketches; a 5%
 # error bound is then five standard deviations away.
 APPROX_RSD = 0.01
+# Rows of the log that one task groups, on average: they fit in its memory.
+ROWS_PER_TASK = 500_000
 
 
 def rating_stats(ratings: DataFrame) -> DataFrame:
@@ -32,14 +36,14 @@ def approx_rating_stats(ratings: DataFrame, rsd: float = APPROX_RSD) -> DataFram
 def rating_quality_report(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """One-row dirt profile: repeats, conflicting pairs, bad values, unknown items.
 
-    Rows are first collapsed to distinct rows (nulls equal, NaN equal), then
-    to pairs, so the global aggregate reads one row per pair. Unknown items
-    are found by a left join of the pairs to the catalogue ids, which adaptive
-    execution broadcasts when the catalogue is small.
+    Rows are dealt once, by pair, to tasks whose number grows with the log. There they
+    are collapsed to distinct rows (nulls equal, NaN equal), then to pairs, then
+    to sums per item. So only these sums meet the catalogue.
     """
     rating = F.col("rating")
     bad_value = F.isnan(rating) | (F.abs(rating) == F.lit(float("inf")))
-    rows = (ratings.groupBy("user_id", "item_id", "rating", "ts")
+    rows = (ratings.repartition(tasks_for(ratings, ROWS_PER_TASK), "user_id", "item_id")
+            .groupBy("user_id", "item_id", "rating", "ts")
             .agg(F.count(F.lit(1)).alias("c"))
             .select("user_id", "item_id", "c",
                     F.when(rating.isNull(), F.col("c")).otherwise(0).alias("c_null_rating"),
@@ -50,19 +54,18 @@ def rating_quality_report(ratings: DataFrame, titles: DataFrame) -> DataFrame:
                   F.sum("c_null_rating").alias("null_rating"),
                   F.sum("c_nan_rating").alias("nan_rating"),
                   F.sum("c_null_ts").alias("null_ts")))
-    known = titles.select("item_id", F.lit(True).alias("_known")).distinct()
-    flagged = pairs.join(known, "item_id", "left")
-    return flagged.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum("variants"), F.lit(0)).cast("bigint").alias("n_distinct_rows"),
+    items = pairs.groupBy("item_id").agg(
+        F.sum("rows").alias("n_rows"), F.sum("variants").alias("n_distinct_rows"),
         F.count(F.lit(1)).alias("n_pairs"),
         F.count(F.when(F.col("rows") > 1, 1)).alias("n_repeated_pairs"),
         F.count(F.when(F.col("variants") > 1, 1)).alias("n_conflicting_pairs"),
-        F.coalesce(F.sum("null_rating"), F.lit(0)).cast("bigint").alias("n_null_rating"),
-        F.coalesce(F.sum("nan_rating"), F.lit(0)).cast("bigint").alias("n_nan_rating"),
-        F.coalesce(F.sum("null_ts"), F.lit(0)).cast("bigint").alias("n_null_ts"),
-        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("rows"))), F.lit(0))
-        .cast("bigint").alias("n_unknown_item"))
+        F.sum("null_rating").alias("n_null_rating"), F.sum("nan_rating").alias("n_nan_rating"),
+        F.sum("null_ts").alias("n_null_ts"))
+    known = titles.select("item_id", F.lit(True).alias("_known")).distinct()
+    flagged = items.join(known, "item_id", "left").withColumn(
+        "n_unknown_item", F.when(F.col("_known").isNull(), F.col("n_rows")))
+    names = [c for c in flagged.columns if c.startswith("n_")]
+    return flagged.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in names])
 
 
 def pair_volume(capped: DataFrame, entity: str = "item_id", via: str = "user_id",

@@ -85,3 +85,10 @@ def test_an_empty_log_has_zeros_and_months_are_utc(spark):
         assert profiling.rating_activity_by_month(first).first().month == "1970-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_the_log_is_dealt_to_more_tasks_as_it_grows(spark, sf_small, monkeypatch):
+    monkeypatch.setattr("tastemap.operators.profiling.ROWS_PER_TASK", 100)
+    tasks = -(-read_ratings(spark, sf_small).count() // 100)
+    report = evaluation.rating_quality_report(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert f", {tasks}), REPARTITION_BY_NUM" in report
