@@ -72,20 +72,17 @@ def pair_volume(capped: DataFrame, entity: str = "item_id", via: str = "user_id"
                 rsd: float = APPROX_RSD) -> DataFrame:
     """Co-rating rows (exact) and distinct pairs (sketch) of a capped rating set.
 
-    The exact count needs only each ``via`` group's size k: the sum of
-    k(k-1)/2. The distinct-pair estimate hashes each co-rated pair into a
-    HyperLogLog sketch right where the self-join produces it, so pairs are
-    never shuffled, only sketches.
+    Each ``via`` id's entities are gathered into one list, bounded by the cap. Its
+    pairs are counted and hashed into a HyperLogLog sketch right where they are
+    formed, so pairs are never shuffled, only sketches.
     """
-    sizes = capped.groupBy(via).agg(F.count(F.lit(1)).alias("k"))
-    exact = sizes.agg(F.coalesce(F.sum(F.col("k") * (F.col("k") - 1) / 2), F.lit(0))
-                      .cast("bigint").alias("n_corating_rows"))
-    left = capped.select(via, F.col(entity).alias("_a"))
-    right = capped.select(via, F.col(entity).alias("_b"))
-    pairs = left.join(right, via).where(F.col("_a") < F.col("_b"))
-    approx = pairs.agg(F.approx_count_distinct(F.xxhash64("_a", "_b"), rsd)
-                       .cast("double").alias("n_distinct_pairs_approx"))
-    return exact.crossJoin(approx)
+    lists = capped.groupBy(via).agg(F.sort_array(F.collect_list(F.struct(F.col(entity).alias("id")))).alias("_ids"))
+    first = lists.select("_ids", F.posexplode("_ids").alias("_i", "_first"))
+    pairs = first.select(F.col("_first.id").alias("_a"),
+                         F.explode(F.slice("_ids", F.col("_i") + 2, F.size("_ids"))["id"]).alias("_b"))
+    return pairs.agg(F.count(F.lit(1)).alias("n_corating_rows"),
+                     F.approx_count_distinct(F.when(F.col("_a") < F.col("_b"), F.xxhash64("_a", "_b")), rsd)
+                     .cast("double").alias("n_distinct_pairs_approx"))
 
 
 def rating_activity_by_month(ratings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemap.operators import effects, evaluation, profiling, splits
 from tastemap.operators.cleaning import clean_ratings
 from tastemap.operators.interactions import cap_interactions
-from tastemap.session import materialize
+from tastemap.session import materialize, tasks_for
 from tastemap.sources.rating_lines import profile_ratings
 from tastemap.sources.tables import read_factors, read_lines, read_ratings, read_titles
 
@@ -41,7 +41,8 @@ def rating_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_pair_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact co-rating rows and estimated distinct item pairs after the user cap."""
-    clean = clean_ratings(read_ratings(spark, data_dir))
+    log = read_ratings(spark, data_dir)
+    clean = clean_ratings(log, user_tasks=tasks_for(log, profiling.ROWS_PER_TASK))
     return profiling.pair_volume(cap_interactions(clean, by="user_id", n=500))
 
 

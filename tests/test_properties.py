@@ -92,3 +92,10 @@ def test_the_log_is_dealt_to_more_tasks_as_it_grows(spark, sf_small, monkeypatch
     tasks = -(-read_ratings(spark, sf_small).count() // 100)
     report = evaluation.rating_quality_report(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert f", {tasks}), REPARTITION_BY_NUM" in report
+
+
+def test_pair_volume_shuffles_ratings_once_to_more_tasks_as_they_grow(spark, sf_small, monkeypatch):
+    monkeypatch.setattr("tastemap.operators.profiling.ROWS_PER_TASK", 100)
+    tasks = -(-read_ratings(spark, sf_small).count() // 100)
+    plan = evaluation.item_pair_volume(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and f", {tasks}), REPARTITION_BY_NUM" in plan
