@@ -6,10 +6,13 @@ check by hand: users 1-5, items 10-50.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tastemap.operators.interactions import cap_interactions, filter_min_support
+from tastemap.operators import partners
 from tastemap.operators.neighbors import top_neighbors
 from tastemap.operators.similarity import cosine_similarity, pair_moments, pearson_similarity
 from tastemap.plans.neighbourhood import item_cf_recommend_from, user_cf_recommend_from
@@ -141,3 +144,42 @@ def test_long_histories_are_scored_in_several_lists(spark, monkeypatch):
     whole = sorted(user_cf_recommend_from(df).collect())
     monkeypatch.setattr("tastemap.operators.scoring.LIST_LENGTH", 2)
     assert sorted(user_cf_recommend_from(df).collect()) == whole
+
+
+@pytest.mark.parametrize("measure", ["cosine", "pearson"])
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_nearest_partners_equal_ranked_pairs(spark, measure, kind):
+    rows = [(u, i * 7 - 60, float(u * i * 13 % 9 + 1) / 2) for u in range(40) for i in range(30) if (u * u + 3 * i) % 5 < 2]
+    df = spark.createDataFrame(rows + [(None, 3, 1.0), (3, None, 1.0)], "user_id bigint, item_id bigint, rating double")
+    df = df.withColumn("item_id", F.col("item_id").cast(kind))
+    similarity, score = (pearson_similarity, "pearson") if measure == "pearson" else (cosine_similarity, "sim")
+    pairs = similarity(df, "item_id", "user_id")
+    found = partners.nearest_partners(df, "item_id", "user_id", 5, measure, tasks=3, least_common=(1, 8))
+    for least in (1, 8):
+        expected = top_neighbors(pairs.where(F.col("n_common") >= least), "item_a", "item_b", "item_id", score, 5)
+        assert sorted(found.where(F.col("min_common") == least).drop("min_common").collect()) == sorted(expected.collect())
+
+
+def test_partners_do_not_depend_on_how_many_pairs_are_in_memory(monkeypatch):
+    lists = [[i for i in range(20) if (u + i) % 3] for u in range(12)]
+    batch = pa.RecordBatch.from_pydict({"_ids": lists, "_ratings": [[float((u * i) % 5) for i in ids] for u, ids in enumerate(lists)],
+                                        "_groups": [[i % 2 for i in ids] for ids in lists]})
+    blocks = list(partners._blocks(iter([batch])))
+    assert len(blocks) == 2   # one for each group, however many of its items a list has
+
+    def nearest() -> list[dict]:
+        names = ["item_id", "rank", "neighbor_id", "sim", "n_common", "min_common"]
+        return [r for b in blocks for found in partners._nearest(iter([b]), "cosine", 4, (1,), names) for r in found.to_pylist()]
+
+    whole = nearest()
+    monkeypatch.setattr(partners, "PAIRS_AT_ONCE", 20)
+    assert len(whole) == 80 and nearest() == whole
+
+
+def test_half_millionths_round_up():
+    assert partners._rounded(np.array([0.1234565, -0.1234565, 0.12345649, 1.0, 0.0])).tolist() == [0.123457, -0.123457, 0.123456, 1.0, 0.0]
+
+
+def test_lists_are_not_copied_for_each_rating(spark, sf_small):
+    from tastemap.plans.neighbourhood import item_pearson_neighbors_table
+    assert "posexplode" not in item_pearson_neighbors_table(spark, sf_small)._jdf.queryExecution().toString()
