@@ -183,3 +183,9 @@ def test_half_millionths_round_up():
 def test_lists_are_not_copied_for_each_rating(spark, sf_small):
     from tastemap.plans.neighbourhood import item_pearson_neighbors_table
     assert "posexplode" not in item_pearson_neighbors_table(spark, sf_small)._jdf.queryExecution().toString()
+
+
+def test_capped_ratings_are_ranked_once_for_neighbours_and_scores(spark, sf_small):
+    from tastemap.plans.neighbourhood import clean_view, item_neighbor_graph
+    for df in item_neighbor_graph(clean_view(spark, sf_small)):
+        assert "Window" not in df._jdf.queryExecution().toString()
